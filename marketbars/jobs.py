@@ -393,3 +393,48 @@ def snapshot_dedup(spark, tables_dir) -> DataFrame:
     table = _working_copy(spark, tables_dir)
     table.overwrite_all(table.read().distinct())
     return table.read()
+
+
+# -------------------------------------------------------------- streaming
+
+
+def _reply_stream(spark, tables_dir, max_files_per_trigger=None):
+    from marketbars.sources.tables import table_glob
+    from marketbars.streaming.common import read_replies
+
+    schema = read_table(spark, tables_dir, PAYLOADS).schema
+    return read_replies(spark, table_glob(tables_dir, PAYLOADS), schema, max_files_per_trigger)
+
+
+def snapshot_stream_load(spark, tables_dir, checkpoint: str | None = None, table: SnapshotTable | None = None) -> DataFrame:
+    """Run the incremental load over the landed replies until caught up;
+    returns the snapshot table it keeps."""
+    from marketbars.streaming.common import checkpoint_location, run_available
+    from marketbars.streaming.snapshot_stream import SnapshotStream
+
+    table = table or SnapshotTable.fresh(spark, "snapshots", "typed")
+    stream = SnapshotStream(spark, table)
+    run_available(stream.start(_reply_stream(spark, tables_dir), checkpoint or checkpoint_location(spark)))
+    return table.read().select(
+        "process_date", "symbol", "date_from", "open", "high", "low", "close", "volume", "monthly_variation"
+    )
+
+
+def fetch_status_stream(spark, tables_dir, checkpoint: str | None = None) -> DataFrame:
+    """Run the fetch monitor over the landed replies until caught up."""
+    from marketbars.streaming.common import checkpoint_location, run_available
+    from marketbars.streaming.fetch_monitor import FetchMonitor
+
+    monitor = FetchMonitor(spark)
+    run_available(monitor.start(_reply_stream(spark, tables_dir), checkpoint or checkpoint_location(spark)))
+    return monitor.result()
+
+
+def latest_close_stream(spark, tables_dir, checkpoint: str | None = None) -> DataFrame:
+    """Run the streaming latest-close view over the landed replies."""
+    from marketbars.streaming.common import checkpoint_location, run_available
+    from marketbars.streaming.latest_close import LatestCloseStream
+
+    stream = LatestCloseStream(spark)
+    run_available(stream.start(_reply_stream(spark, tables_dir), checkpoint or checkpoint_location(spark)))
+    return stream.result()

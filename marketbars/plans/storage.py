@@ -146,3 +146,28 @@ def _unescape(value: str) -> str:
     from urllib.parse import unquote
 
     return unquote(value)
+
+
+class PartitionedTable:
+    """A Parquet catalog table for stream bookkeeping, partitioned by the given
+    columns; an overwrite replaces only the partitions it writes, so rewriting
+    a micro-batch after a failure replaces that batch's own files."""
+
+    def __init__(self, spark: SparkSession, name: str, like: DataFrame, partition_by: list[str]):
+        self.spark = spark
+        self.name = name
+        self.partition_by = partition_by
+        self.columns = [c for c in like.columns if c not in partition_by] + partition_by
+        fields = {f.name: f.dataType.simpleString() for f in like.schema.fields}
+        ddl = ", ".join(f"`{c}` {fields[c]}" for c in self.columns)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
+            "OPTIONS ('partitionOverwriteMode' 'dynamic') "
+            f"PARTITIONED BY ({', '.join(partition_by)})"
+        )
+
+    def overwrite(self, df: DataFrame) -> None:
+        df.select(*self.columns).write.insertInto(self.name, overwrite=True)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)

@@ -18,3 +18,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazily scan ``<tables_dir>/<name>.parquet``; filters and column
     selections applied later are pushed into the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern matching ``<name>.parquet`` whether it is one file or a
+    folder of files; file-stream sources need a pattern or a folder."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
