@@ -438,3 +438,9 @@ def latest_close_stream(spark, tables_dir, checkpoint: str | None = None) -> Dat
     stream = LatestCloseStream(spark)
     run_available(stream.start(_reply_stream(spark, tables_dir), checkpoint or checkpoint_location(spark)))
     return stream.result()
+
+
+def work_database_name(spark) -> str:
+    from marketbars.plans.storage import work_database
+
+    return work_database(spark)
