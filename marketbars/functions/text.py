@@ -11,21 +11,21 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around typed symbols and numbers: Java's \s class
-# (space, tab, newline, vertical tab, form feed, carriage return) plus the
-# no-break space U+00A0.
-_EDGE_WS = r"^[\s\u00A0]+|[\s\u00A0]+$"
+# White space removed around typed symbols and numbers: space, tab, newline,
+# vertical tab, form feed, carriage return and the no-break space U+00A0.
+WS_CLASS = r"[ \t\n\x0B\f\r\x{00A0}]"
+_EDGE_WS = rf"^{WS_CLASS}+|{WS_CLASS}+$"
 
 # A decimal number as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  NaN, Infinity and Java's
 # type suffixes ("1.5d") are not numbers here.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # A whole number as text.
-_WHOLE = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"[+-]?[0-9]+"
 
 # A calendar date written YYYY-MM-DD.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -48,19 +48,19 @@ def normalize_symbol(col: Column | str) -> Column:
 def parse_decimal(col: Column | str) -> Column:
     """Text read as a decimal number after trimming, else NULL."""
     s = strip_ws(col)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    return F.when(s.rlike(f"^{DECIMAL_PATTERN}$"), s.try_cast("double"))
 
 
 def parse_whole(col: Column | str) -> Column:
     """Text read as a whole number (BIGINT) after trimming, else NULL."""
     s = strip_ws(col)
-    return F.when(s.rlike(_WHOLE), s.try_cast("bigint"))
+    return F.when(s.rlike(f"^{WHOLE_PATTERN}$"), s.try_cast("bigint"))
 
 
 def parse_iso_date(col: Column | str) -> Column:
     """Text written exactly YYYY-MM-DD that names a real calendar day, else NULL."""
     s = _c(col)
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(f"^{ISO_DATE_PATTERN}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def utc_date(col: Column | str) -> Column:
