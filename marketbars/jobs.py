@@ -32,17 +32,7 @@ BACKFILL_DAYS = 7
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed replies, spread over the cluster when the input has few splits.
-
-    Replies are tens of kB each and parsing dominates, so a tiny file
-    that Spark reads as one or two splits is redistributed; a large input
-    already has enough splits and is left alone.
-    """
-    df = read_table(spark, tables_dir, PAYLOADS)
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want, "fetch_id")
-    return df
+    return replies.spread(read_table(spark, tables_dir, PAYLOADS))
 
 
 def _classified(spark, tables_dir) -> DataFrame:
@@ -436,7 +426,12 @@ def latest_close_stream(spark, tables_dir, checkpoint: str | None = None) -> Dat
     from marketbars.streaming.latest_close import LatestCloseStream
 
     stream = LatestCloseStream(spark)
-    run_available(stream.start(_reply_stream(spark, tables_dir), checkpoint or checkpoint_location(spark)))
+    query = stream.start(
+        _reply_stream(spark, tables_dir),
+        checkpoint or checkpoint_location(spark),
+        parse_partitions=spark.sparkContext.defaultParallelism,
+    )
+    run_available(query)
     return stream.result()
 
 

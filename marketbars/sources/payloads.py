@@ -232,3 +232,14 @@ def newest_ok_reply(classified: DataFrame, by: list[str]) -> DataFrame:
     rest = [c for c in ok.columns if c not in by]
     pick = F.max_by(F.struct(*rest), F.struct("fetched_at", "fetch_id")).alias("_r")
     return ok.groupBy(*by).agg(pick).select(*by, "_r.*")
+
+
+def spread(replies: DataFrame) -> DataFrame:
+    """Redistribute replies that arrive in fewer splits than the cluster has
+    cores.  Parsing dominates the cost of a reply (tens of kB each), so a
+    small file read as one or two splits would leave most cores idle; a large
+    input already has enough splits and is left as it is."""
+    want = replies.sparkSession.sparkContext.defaultParallelism
+    if replies.rdd.getNumPartitions() < want:
+        return replies.repartition(want, "fetch_id")
+    return replies

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.plans.storage import PartitionedTable, stage, work_database
-from marketbars.sources.payloads import classify_replies
+from marketbars.sources.payloads import spread, classify_replies
 from marketbars.session import unique_name
 
 
@@ -29,7 +29,7 @@ class FetchMonitor:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         counts = (
-            classify_replies(batch)
+            classify_replies(spread(batch))
             .groupBy("process_date", "status", "symbol")
             .agg(F.count(F.lit(1)).cast("bigint").alias("replies"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -20,8 +20,14 @@ from marketbars.sources.payloads import OK, classify_replies
 from marketbars.session import unique_name
 
 
-def latest_close_updates(source: DataFrame) -> DataFrame:
-    """The streaming aggregation: per symbol, its newest ok reply's last bar."""
+def latest_close_updates(source: DataFrame, parse_partitions: int | None = None) -> DataFrame:
+    """The streaming aggregation: per symbol, its newest ok reply's last bar.
+
+    ``parse_partitions`` spreads each micro-batch's replies before parsing,
+    for sources whose files are few and large.
+    """
+    if parse_partitions:
+        source = source.repartition(parse_partitions, "fetch_id")
     last = F.element_at("bars", -1)
     replies = classify_replies(source).where(
         (F.col("status") == OK) & (F.size("bars") > 0)
@@ -48,9 +54,11 @@ class LatestCloseStream:
             self._emits = PartitionedTable(self.spark, self.name, rows, ["batch_id"])
         self._emits.overwrite(rows)
 
-    def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    def start(
+        self, source: DataFrame, checkpoint: str, available_now: bool = True, parse_partitions: int | None = None
+    ) -> StreamingQuery:
         writer = (
-            latest_close_updates(source).writeStream.outputMode("update")
+            latest_close_updates(source, parse_partitions).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.plans.daily import SNAPSHOT_KEY
 from marketbars.plans.storage import PartitionedTable, SnapshotTable, stage, work_database
-from marketbars.sources.payloads import OK, classify_replies, newest_ok_reply
+from marketbars.sources.payloads import spread, OK, classify_replies, newest_ok_reply
 from marketbars.sources.warehouse import TYPED_COLUMNS
 from marketbars.session import unique_name
 
@@ -44,7 +44,7 @@ class SnapshotStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         ok = (
-            classify_replies(batch)
+            classify_replies(spread(batch))
             .where(F.col("status") == OK)
             .select("process_date", "symbol", "fetched_at", "fetch_id", "status", "bars")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
