@@ -92,6 +92,7 @@ class SnapshotTable:
     def overwrite_dates(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay."""
         self._ordered(df).write.insertInto(self.name, overwrite=True)
+        self.spark.catalog.refreshTable(self.name)
 
     def replace_date(self, df: DataFrame, process_date) -> None:
         """Replace one date's partition with ``df`` (every row stamped with
@@ -168,6 +169,9 @@ class PartitionedTable:
 
     def overwrite(self, df: DataFrame) -> None:
         df.select(*self.columns).write.insertInto(self.name, overwrite=True)
+        # A rerun batch replaces files of its own partitions; drop cached
+        # listings so the next read sees the new files.
+        self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
