@@ -439,3 +439,32 @@ def work_database_name(spark) -> str:
     from marketbars.plans.storage import work_database
 
     return work_database(spark)
+
+
+# ------------------------------------------------------ quarantines, audits
+
+
+def reply_quarantine(spark, tables_dir) -> DataFrame:
+    """Landed replies that are not ok, with status, HTTP status and error."""
+    return replies.reply_quarantine(_classified(spark, tables_dir))
+
+
+def snapshot_scan_quarantine(spark, tables_dir) -> DataFrame:
+    """Stored rows the typed scan rejects, unchanged."""
+    return warehouse.scan_quarantine(_text_rows(spark, tables_dir))
+
+
+def ticker_entry_quarantine(spark, tables_dir) -> DataFrame:
+    """Watch-list entries that are blank, inactive or repeated."""
+    return tickers.entry_quarantine(tickers.validate_entries(read_table(spark, tables_dir, TICKERS)))
+
+
+def failed_symbols_per_date(spark, tables_dir) -> DataFrame:
+    """Per process date, the symbols that have replies but no ok reply."""
+    return daily.failed_symbols(_classified(spark, tables_dir))
+
+
+def daily_load_audit(spark, tables_dir, process_date=None) -> DataFrame:
+    """Total, distinct and has-duplicates of one date's load, before writing."""
+    p = _load_date(spark, tables_dir, process_date)
+    return daily.daily_load(_payloads(spark, tables_dir), p).audit()
