@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # White space removed around typed symbols and numbers: space, tab, newline,
 # vertical tab, form feed, carriage return and the no-break space U+00A0.
+WS_CHARS = " \t\n\x0b\f\r\u00a0"
+# The same set as a regular-expression class, for statements in SQL.
 WS_CLASS = r"[ \t\n\x0B\f\r\x{00A0}]"
-_EDGE_WS = rf"^{WS_CLASS}+|{WS_CLASS}+$"
 
 # A decimal number as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  NaN, Infinity and Java's
@@ -36,7 +37,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space, including no-break spaces."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    return F.trim(_c(col), F.lit(WS_CHARS))
 
 
 def normalize_symbol(col: Column | str) -> Column:

@@ -37,13 +37,17 @@ def latest_values_report(text_rows: DataFrame) -> DataFrame:
 
 
 def latest_per_snapshot(typed: DataFrame) -> DataFrame:
-    """Per (process_date, symbol), the distinct rows at its greatest bar date."""
-    distinct = typed.select(
-        "process_date", "symbol", "date_from", "close", "monthly_variation"
-    ).distinct()
+    """Per (process_date, symbol), the distinct rows at its greatest bar date.
+
+    ``rank() = 1`` plans a partial window-group limit before the shuffle,
+    so each task sends only its rows at the newest date; the distinct step
+    after the window reuses the (process_date, symbol) partitioning, so the
+    table is shuffled once.
+    """
     w = Window.partitionBy("process_date", "symbol").orderBy(F.desc("date_from"))
     return (
-        distinct.withColumn("_r", F.rank().over(w))
+        typed.select("process_date", "symbol", "date_from", "close", "monthly_variation")
+        .withColumn("_r", F.rank().over(w))
         .where(F.col("_r") == 1)
         .select(
             "process_date",
@@ -52,6 +56,7 @@ def latest_per_snapshot(typed: DataFrame) -> DataFrame:
             F.col("close").alias("last_close"),
             F.col("monthly_variation").alias("last_monthly_variation"),
         )
+        .distinct()
     )
 
 
