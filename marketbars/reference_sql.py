@@ -295,3 +295,263 @@ REFERENCE_SQL = {
     "effective_run_per_date": EFFECTIVE_RUN_PER_DATE_SQL,
     "late_replies": LATE_REPLIES_SQL,
 }
+
+
+# ------------------------------------------------------------ replies
+#
+# Replies are taken apart with json_each, which keeps member order and
+# repeated keys: the last occurrence of a key wins, values bind by position.
+
+_REPLIES = f"""valid AS (
+  SELECT * FROM payloads
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+top AS (
+  SELECT v.fetch_id, e.key, e.value, e.type, e.rowid AS pos FROM valid v, json_each(v.payload) e
+),
+series AS (
+  SELECT fetch_id, value, type FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY pos DESC) AS rn
+    FROM top WHERE key = 'Monthly Time Series') s
+  WHERE rn = 1
+),
+obj_series AS (SELECT * FROM series WHERE type = 'OBJECT'),
+entries AS (
+  SELECT s.fetch_id, e.key, e.value, e.type, e.rowid AS pos FROM obj_series s, json_each(s.value) e
+),
+latest AS (
+  SELECT fetch_id, key, value, type FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id, key ORDER BY pos DESC) AS rn FROM entries) x
+  WHERE rn = 1
+),
+obj_bars AS (SELECT * FROM latest WHERE type = 'OBJECT'),
+members AS (
+  SELECT b.fetch_id, b.key, m.type AS mtype, m.value ->> '$' AS mtext, m.rowid AS mpos
+  FROM obj_bars b, json_each(b.value) m
+),
+bar_facts AS (
+  SELECT l.fetch_id, l.key,
+         l.type = 'OBJECT' AND {_iso('l.key')} IS NOT NULL
+           AND coalesce(m.n, 0) = 5 AND coalesce(m.scalars, false) AS good,
+         m.raw
+  FROM latest l LEFT JOIN (
+    SELECT fetch_id, key, count(*) AS n,
+           bool_and(mtype NOT IN ('NULL', 'OBJECT', 'ARRAY')) AS scalars,
+           list(mtext ORDER BY mpos) AS raw
+    FROM members GROUP BY fetch_id, key) m
+  ON l.fetch_id = m.fetch_id AND l.key = m.key
+),
+reply_facts AS (
+  SELECT fetch_id, count(*) AS n_keys, bool_and(good) AS all_good FROM bar_facts GROUP BY fetch_id
+),
+status AS (
+  SELECT p.fetch_id, p.symbol, p.process_date, p.fetched_at, p.http_status, p.error,
+    CASE WHEN p.payload IS NULL THEN 'request_error'
+         WHEN v.fetch_id IS NULL THEN 'malformed'
+         WHEN s.fetch_id IS NULL THEN 'missing_series'
+         WHEN s.type <> 'OBJECT' THEN 'malformed'
+         WHEN NOT coalesce(r.all_good, true) THEN 'malformed'
+         WHEN coalesce(r.n_keys, 0) = 0 THEN 'empty'
+         ELSE 'ok' END AS status,
+    coalesce(r.n_keys, 0) AS n_keys
+  FROM payloads p
+  LEFT JOIN valid v ON p.fetch_id = v.fetch_id
+  LEFT JOIN series s ON p.fetch_id = s.fetch_id
+  LEFT JOIN reply_facts r ON p.fetch_id = r.fetch_id
+),
+bars AS (
+  SELECT st.fetch_id, st.symbol, st.process_date, st.fetched_at, CAST(b.key AS DATE) AS date_from,
+         {_num('b.raw[1]')} AS open, {_num('b.raw[2]')} AS high, {_num('b.raw[3]')} AS low,
+         {_num('b.raw[4]')} AS close, {_whole('b.raw[5]')} AS volume, b.raw
+  FROM status st JOIN bar_facts b ON st.fetch_id = b.fetch_id
+  WHERE st.status = 'ok'
+),
+varied AS (
+  SELECT *, lag(close) OVER (PARTITION BY fetch_id ORDER BY date_from) AS previous_close FROM bars
+),
+vbars AS (
+  SELECT *, CASE WHEN previous_close IS NULL OR close IS NULL OR previous_close = 0 THEN NULL
+                 ELSE (close - previous_close) / previous_close * 100 END AS monthly_variation
+  FROM varied
+)"""
+
+_LATEST_OK = "(SELECT max(process_date) FROM status WHERE status = 'ok')"
+
+_CHOSEN = """chosen AS (
+  SELECT fetch_id FROM (
+    SELECT fetch_id, row_number() OVER (PARTITION BY process_date, symbol
+                                        ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM status WHERE status = 'ok') c
+  WHERE rn = 1
+)"""
+
+_LOADED = """loaded AS (
+  SELECT b.symbol, b.date_from, b.open, b.high, b.low, b.close, b.volume, b.monthly_variation, b.process_date
+  FROM vbars b JOIN chosen c ON b.fetch_id = c.fetch_id
+)"""
+
+PAYLOAD_STATUS_SQL = f"""
+WITH {_REPLIES}
+SELECT fetch_id, symbol, process_date, fetched_at, status,
+       CAST(CASE WHEN status = 'ok' THEN n_keys ELSE 0 END AS INTEGER) AS n_bars
+FROM status
+"""
+
+PAYLOAD_BARS_TYPED_SQL = f"""
+WITH {_REPLIES}
+SELECT fetch_id, symbol, process_date, date_from, open, high, low, close, volume FROM bars
+"""
+
+MONTHLY_VARIATION_SQL = f"""
+WITH {_REPLIES}
+SELECT fetch_id, symbol, date_from, close, previous_close, monthly_variation FROM vbars
+"""
+
+BAR_VALUE_QUARANTINE_SQL = f"""
+WITH {_REPLIES},
+fields AS (
+  SELECT fetch_id, symbol, date_from, 'open' AS field, raw[1] AS raw, open IS NULL AS bad FROM bars
+  UNION ALL SELECT fetch_id, symbol, date_from, 'high', raw[2], high IS NULL FROM bars
+  UNION ALL SELECT fetch_id, symbol, date_from, 'low', raw[3], low IS NULL FROM bars
+  UNION ALL SELECT fetch_id, symbol, date_from, 'close', raw[4], close IS NULL FROM bars
+  UNION ALL SELECT fetch_id, symbol, date_from, 'volume', raw[5], volume IS NULL FROM bars
+)
+SELECT fetch_id, symbol, date_from, field, raw FROM fields WHERE bad
+"""
+
+OHLC_CONSISTENCY_SQL = f"""
+WITH {_REPLIES},
+rules AS (
+  SELECT fetch_id, symbol, date_from, unnest([
+    CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR volume IS NULL
+         THEN 'missing_value' END,
+    CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price' END,
+    CASE WHEN low > open OR low > close THEN 'low_above_body' END,
+    CASE WHEN high < open OR high < close THEN 'high_below_body' END,
+    CASE WHEN low > high THEN 'low_above_high' END,
+    CASE WHEN volume < 0 THEN 'negative_volume' END]) AS rule
+  FROM bars
+)
+SELECT fetch_id, symbol, date_from, rule FROM rules WHERE rule IS NOT NULL
+"""
+
+FETCH_ATTEMPTS_SQL = f"""
+WITH {_REPLIES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY process_date, symbol ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+         row_number() OVER (PARTITION BY process_date, symbol, status = 'ok'
+                            ORDER BY fetched_at DESC, fetch_id DESC) AS rn_ok
+  FROM status
+)
+SELECT process_date, symbol, count(*) AS attempts, count(*) FILTER (WHERE status = 'ok') AS ok_replies,
+       max(CASE WHEN status = 'ok' AND rn_ok = 1 THEN fetch_id END) AS selected_fetch_id,
+       max(CASE WHEN rn = 1 THEN status END) AS last_status,
+       max(CASE WHEN rn = 1 THEN error END) AS last_error
+FROM ranked GROUP BY process_date, symbol
+"""
+
+FETCH_STATUS_SUMMARY_SQL = f"""
+WITH {_REPLIES}
+SELECT process_date, status, count(*) AS replies, count(DISTINCT symbol) AS symbols
+FROM status GROUP BY process_date, status
+"""
+
+REPLY_QUARANTINE_SQL = f"""
+WITH {_REPLIES}
+SELECT fetch_id, symbol, process_date, fetched_at, http_status, status, error FROM status WHERE status <> 'ok'
+"""
+
+FAILED_SYMBOLS_PER_DATE_SQL = f"""
+WITH {_REPLIES}
+SELECT process_date, symbol FROM status GROUP BY process_date, symbol
+HAVING NOT bool_or(status = 'ok')
+"""
+
+DAILY_SNAPSHOT_LOAD_SQL = f"""
+WITH {_REPLIES}, {_CHOSEN}, {_LOADED}
+SELECT * FROM loaded WHERE process_date = {_LATEST_OK}
+"""
+
+DAILY_LOAD_AUDIT_SQL = f"""
+WITH {_REPLIES}, {_CHOSEN}, {_LOADED},
+l AS (SELECT * FROM loaded WHERE process_date = {_LATEST_OK})
+SELECT t AS total_rows, d AS distinct_rows, t > d AS has_duplicates
+FROM (SELECT count(*) AS t FROM l) a, (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM l) x) b
+"""
+
+SNAPSHOT_REBUILD_ALL_SQL = f"""
+WITH {_REPLIES}, {_CHOSEN}, {_LOADED}
+SELECT process_date, symbol, date_from, open, high, low, close, volume, monthly_variation FROM loaded
+"""
+
+POINT_IN_TIME_HISTORY_SQL = f"""
+WITH {_REPLIES},
+pick AS (
+  SELECT fetch_id FROM (
+    SELECT fetch_id, row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+    FROM status
+    WHERE status = 'ok' AND process_date <= {_LATEST_OK}
+      AND {_utc_date('fetched_at')} <= {_LATEST_OK}) x
+  WHERE rn = 1
+)
+SELECT b.symbol, b.fetch_id, b.date_from, b.open, b.high, b.low, b.close, b.volume, b.monthly_variation
+FROM vbars b JOIN pick p ON b.fetch_id = p.fetch_id
+"""
+
+SNAPSHOT_RECONCILIATION_SQL = f"""
+WITH {_REPLIES}, {_CHOSEN}, {_LOADED}, {_TYPED},
+p AS (SELECT {_LATEST_OK} AS p),
+stored AS (SELECT DISTINCT t.symbol, t.date_from, t.open, t.high, t.low, t.close, t.volume, t.monthly_variation
+           FROM typed t, p WHERE t.process_date = p.p),
+rebuilt AS (SELECT l.symbol, l.date_from, l.open, l.high, l.low, l.close, l.volume FROM loaded l, p
+            WHERE l.process_date = p.p),
+keys AS (SELECT symbol, date_from FROM stored UNION SELECT symbol, date_from FROM rebuilt),
+facts AS (
+  SELECT k.symbol, k.date_from,
+         (SELECT count(*) FROM stored s WHERE s.symbol = k.symbol AND s.date_from = k.date_from) AS stored_rows,
+         EXISTS (SELECT 1 FROM rebuilt r WHERE r.symbol = k.symbol AND r.date_from = k.date_from) AS has_r,
+         EXISTS (SELECT 1 FROM stored s JOIN rebuilt r
+                   ON s.symbol = r.symbol AND s.date_from = r.date_from
+                  AND s.open IS NOT DISTINCT FROM r.open AND s.high IS NOT DISTINCT FROM r.high
+                  AND s.low IS NOT DISTINCT FROM r.low AND s.close IS NOT DISTINCT FROM r.close
+                  AND s.volume IS NOT DISTINCT FROM r.volume
+                 WHERE s.symbol = k.symbol AND s.date_from = k.date_from) AS matched
+  FROM keys k
+)
+SELECT symbol, date_from,
+       CASE WHEN stored_rows > 0 AND NOT has_r THEN 'only_stored'
+            WHEN has_r AND stored_rows = 0 THEN 'only_rebuilt'
+            ELSE 'different' END AS state,
+       stored_rows
+FROM facts WHERE NOT (stored_rows > 0 AND has_r AND matched)
+"""
+
+SNAPSHOT_BACKFILL_RANGE_SQL = f"""
+WITH {_REPLIES}, {_CHOSEN}, {_LOADED}, {_TYPED},
+r AS (SELECT max(process_date) AS b, max(process_date) - 6 AS a FROM payloads),
+fresh AS (SELECT l.* FROM loaded l, r WHERE l.process_date BETWEEN r.a AND r.b),
+kept AS (SELECT t.* FROM typed t WHERE t.process_date NOT IN (SELECT DISTINCT process_date FROM fresh))
+SELECT symbol, date_from, open, high, low, close, volume, monthly_variation, process_date FROM kept
+UNION ALL
+SELECT symbol, date_from, open, high, low, close, volume, monthly_variation, process_date FROM fresh
+"""
+
+REFERENCE_SQL.update({
+    "payload_status": PAYLOAD_STATUS_SQL,
+    "payload_bars_typed": PAYLOAD_BARS_TYPED_SQL,
+    "monthly_variation": MONTHLY_VARIATION_SQL,
+    "bar_value_quarantine": BAR_VALUE_QUARANTINE_SQL,
+    "ohlc_consistency": OHLC_CONSISTENCY_SQL,
+    "fetch_attempts": FETCH_ATTEMPTS_SQL,
+    "fetch_status_summary": FETCH_STATUS_SUMMARY_SQL,
+    "fetch_status_stream": FETCH_STATUS_SUMMARY_SQL,
+    "reply_quarantine": REPLY_QUARANTINE_SQL,
+    "failed_symbols_per_date": FAILED_SYMBOLS_PER_DATE_SQL,
+    "daily_snapshot_load": DAILY_SNAPSHOT_LOAD_SQL,
+    "daily_load_audit": DAILY_LOAD_AUDIT_SQL,
+    "snapshot_rebuild_all": SNAPSHOT_REBUILD_ALL_SQL,
+    "snapshot_stream_load": SNAPSHOT_REBUILD_ALL_SQL,
+    "point_in_time_history": POINT_IN_TIME_HISTORY_SQL,
+    "snapshot_reconciliation": SNAPSHOT_RECONCILIATION_SQL,
+    "snapshot_backfill_range": SNAPSHOT_BACKFILL_RANGE_SQL,
+})
