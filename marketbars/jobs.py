@@ -40,7 +40,9 @@ def _classified(spark, tables_dir) -> DataFrame:
 
 
 def _text_rows(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, SNAPSHOT_ROWS)
+    from marketbars.sources.tables import spread
+
+    return spread(read_table(spark, tables_dir, SNAPSHOT_ROWS))
 
 
 def _typed(spark, tables_dir) -> DataFrame:
@@ -251,7 +253,7 @@ def _default_run(spark, tables_dir, resolved: DataFrame):
 def snapshot_rebuild_all(spark, tables_dir) -> DataFrame:
     rows, _failed = daily.rebuild_all(_payloads(spark, tables_dir))
     table = SnapshotTable.fresh(spark, "snapshots", "typed")
-    table.overwrite_dates(stage(rows))
+    table.overwrite_dates(rows)
     return table.read().select(
         "process_date", "symbol", "date_from", "open", "high", "low", "close", "volume", "monthly_variation"
     )

@@ -39,15 +39,17 @@ def latest_values_report(text_rows: DataFrame) -> DataFrame:
 def latest_per_snapshot(typed: DataFrame) -> DataFrame:
     """Per (process_date, symbol), the distinct rows at its greatest bar date.
 
-    ``rank() = 1`` plans a partial window-group limit before the shuffle,
-    so each task sends only its rows at the newest date; the distinct step
-    after the window reuses the (process_date, symbol) partitioning, so the
-    table is shuffled once.
+    Repeated loads are exact copies, so the distinct step comes first and
+    collapses them map-side; the window then sees at most one row per stored
+    version of each bar, and ``rank() = 1`` adds a partial group limit
+    before its shuffle.
     """
+    distinct = typed.select(
+        "process_date", "symbol", "date_from", "close", "monthly_variation"
+    ).distinct()
     w = Window.partitionBy("process_date", "symbol").orderBy(F.desc("date_from"))
     return (
-        typed.select("process_date", "symbol", "date_from", "close", "monthly_variation")
-        .withColumn("_r", F.rank().over(w))
+        distinct.withColumn("_r", F.rank().over(w))
         .where(F.col("_r") == 1)
         .select(
             "process_date",
@@ -56,7 +58,6 @@ def latest_per_snapshot(typed: DataFrame) -> DataFrame:
             F.col("close").alias("last_close"),
             F.col("monthly_variation").alias("last_monthly_variation"),
         )
-        .distinct()
     )
 
 

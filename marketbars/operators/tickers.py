@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions import normalize_symbol, request_url
@@ -12,9 +12,10 @@ def validate_entries(tickers: DataFrame) -> DataFrame:
     """Normalise each typed symbol and mark blank, inactive or repeated entries.
 
     A repeat is an active entry whose list already holds the same normalised
-    symbol from an earlier (added_at, ticker_id).  The window is partitioned
-    by (list_id, symbol, candidate), groups as small as one list's entries
-    for one symbol.
+    symbol from an earlier (added_at, ticker_id).  The first entry of each
+    (list_id, symbol) is found with ``min_by``, which combines map-side, and
+    joined back on both keys, so even a list with a huge number of entries
+    for one symbol never lands whole in one task.
     """
     sym = normalize_symbol("symbol")
     active = F.coalesce(F.col("active"), F.lit(False))
@@ -22,14 +23,19 @@ def validate_entries(tickers: DataFrame) -> DataFrame:
         "ticker_id", "list_id", "added_at", sym.alias("symbol"),
         (sym.isNotNull() & active).alias("_cand"), active.alias("_active"),
     )
-    w = Window.partitionBy("list_id", "symbol", "_cand").orderBy("added_at", "ticker_id")
+    first = (
+        df.where("_cand")
+        .groupBy("list_id", "symbol")
+        .agg(F.min_by("ticker_id", F.struct("added_at", "ticker_id")).alias("_first"))
+    )
+    joined = df.join(first, ["list_id", "symbol"], "left")
     status = (
         F.when(F.col("symbol").isNull(), F.lit("blank"))
         .when(~F.col("_active"), F.lit("inactive"))
-        .when(F.row_number().over(w) > 1, F.lit("repeated"))
+        .when(F.col("ticker_id") != F.col("_first"), F.lit("repeated"))
         .otherwise(F.lit("ok"))
     )
-    return df.select("ticker_id", "list_id", "symbol", status.alias("status"))
+    return joined.select("ticker_id", "list_id", "symbol", status.alias("status"))
 
 
 def entry_quarantine(validated: DataFrame) -> DataFrame:

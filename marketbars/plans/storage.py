@@ -82,9 +82,11 @@ class SnapshotTable:
         return self.read().where(F.col("process_date") == lit)
 
     def _ordered(self, df: DataFrame) -> DataFrame:
-        # Insert by name: the table's own column order, partition last.
+        # Insert by name: the table's own column order, partition last.  The
+        # rebalance hint clusters rows by date so each date is written as few
+        # files, while adaptive execution splits a large date over many tasks.
         data = [c for c in self.columns if c != "process_date"]
-        return df.select(*data, "process_date")
+        return df.select(*data, "process_date").hint("rebalance", "process_date")
 
     def append(self, df: DataFrame) -> None:
         self._ordered(df).write.insertInto(self.name, overwrite=False)
@@ -168,7 +170,8 @@ class PartitionedTable:
         )
 
     def overwrite(self, df: DataFrame) -> None:
-        df.select(*self.columns).write.insertInto(self.name, overwrite=True)
+        rows = df.select(*self.columns).hint("rebalance", *self.partition_by)
+        rows.write.insertInto(self.name, overwrite=True)
         # A rerun batch replaces files of its own partitions; drop cached
         # listings so the next read sees the new files.
         self.spark.catalog.refreshTable(self.name)

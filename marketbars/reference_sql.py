@@ -536,7 +536,34 @@ UNION ALL
 SELECT symbol, date_from, open, high, low, close, volume, monthly_variation, process_date FROM fresh
 """
 
+LATEST_CLOSE_STREAM_SQL = f"""
+WITH {_REPLIES},
+ranked AS (
+  SELECT fetch_id, symbol, process_date, row_number() OVER (PARTITION BY symbol
+                                           ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM status WHERE status = 'ok'
+),
+lastbar AS (
+  SELECT fetch_id, date_from, close FROM (
+    SELECT fetch_id, date_from, close, row_number() OVER (PARTITION BY fetch_id ORDER BY date_from DESC) AS rb
+    FROM bars) x
+  WHERE rb = 1
+)
+SELECT r.symbol, r.fetch_id, r.process_date, l.date_from AS last_date_from, l.close AS last_close
+FROM ranked r JOIN lastbar l ON r.fetch_id = l.fetch_id WHERE r.rn = 1
+"""
+
+TICKER_ENTRY_QUARANTINE_SQL = f"SELECT * FROM ({TICKER_ENTRY_VALIDATION_SQL}) v WHERE status <> 'ok'"
+
+SNAPSHOT_SCAN_QUARANTINE_SQL = f"""
+SELECT {TEXT_COLS} FROM snapshot_rows
+WHERE NOT coalesce(symbol IS NOT NULL AND {_iso('date_from')} IS NOT NULL AND {_iso('process_date')} IS NOT NULL, false)
+"""
+
 REFERENCE_SQL.update({
+    "latest_close_stream": LATEST_CLOSE_STREAM_SQL,
+    "ticker_entry_quarantine": TICKER_ENTRY_QUARANTINE_SQL,
+    "snapshot_scan_quarantine": SNAPSHOT_SCAN_QUARANTINE_SQL,
     "payload_status": PAYLOAD_STATUS_SQL,
     "payload_bars_typed": PAYLOAD_BARS_TYPED_SQL,
     "monthly_variation": MONTHLY_VARIATION_SQL,

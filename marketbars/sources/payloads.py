@@ -235,11 +235,8 @@ def newest_ok_reply(classified: DataFrame, by: list[str]) -> DataFrame:
 
 
 def spread(replies: DataFrame) -> DataFrame:
-    """Redistribute replies that arrive in fewer splits than the cluster has
-    cores.  Parsing dominates the cost of a reply (tens of kB each), so a
-    small file read as one or two splits would leave most cores idle; a large
-    input already has enough splits and is left as it is."""
-    want = replies.sparkSession.sparkContext.defaultParallelism
-    if replies.rdd.getNumPartitions() < want:
-        return replies.repartition(want, "fetch_id")
-    return replies
+    """Spread replies over the cores when they arrive in few splits; parsing
+    dominates the cost of a reply (tens of kB each)."""
+    from marketbars.sources.tables import spread as spread_rows
+
+    return spread_rows(replies, "fetch_id")
