@@ -73,8 +73,7 @@ def latest_ok_date(spark: SparkSession, tables_dir: str):
     pays = read_table(spark, tables_dir, PAYLOADS)
     dates = [
         r[0]
-        for r in pays.where(F.col("payload").isNotNull())
-        .select("process_date").distinct().orderBy(F.desc("process_date")).collect()
+        for r in pays.select("process_date").distinct().orderBy(F.desc("process_date")).collect()
     ]
     for start in range(0, len(dates), 7):
         batch = dates[start:start + 7]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.plans.storage import PartitionedTable, stage, work_database
+from marketbars.plans.storage import PartitionedTable, work_database
 from marketbars.sources.payloads import spread, classify_replies
 from marketbars.session import unique_name
 
@@ -34,13 +34,13 @@ class FetchMonitor:
             .agg(F.count(F.lit(1)).cast("bigint").alias("replies"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        staged = stage(counts)
-        if staged.isEmpty():
-            return
         if self._counts is None:
-            self._counts = PartitionedTable(self.spark, self.counts_name, staged, ["process_date", "batch_id"])
-        self._counts.overwrite(staged)
-        dates = [r[0] for r in staged.select("process_date").distinct().collect()]
+            self._counts = PartitionedTable(self.spark, self.counts_name, counts, ["process_date", "batch_id"])
+        self._counts.overwrite(counts)
+        mine = self._counts.read().where(F.col("batch_id") == F.lit(batch_id))
+        dates = [r[0] for r in mine.select("process_date").distinct().collect()]
+        if not dates:
+            return
         per_symbol = (
             self._counts.read().where(F.col("process_date").isin(dates))
             .groupBy("process_date", "status", "symbol").agg(F.sum("replies").alias("replies"))
@@ -49,7 +49,6 @@ class FetchMonitor:
             F.sum("replies").cast("bigint").alias("replies"),
             F.count("symbol").cast("bigint").alias("symbols"),
         )
-        totals = stage(totals)
         if self._result is None:
             self._result = PartitionedTable(self.spark, self.result_name, totals, ["process_date"])
         self._result.overwrite(totals)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.plans.daily import SNAPSHOT_KEY
-from marketbars.plans.storage import PartitionedTable, SnapshotTable, stage, work_database
+from marketbars.plans.storage import PartitionedTable, SnapshotTable, work_database
 from marketbars.sources.payloads import spread, OK, classify_replies, newest_ok_reply
 from marketbars.sources.warehouse import TYPED_COLUMNS
 from marketbars.session import unique_name
@@ -49,16 +49,18 @@ class SnapshotStream:
             .select("process_date", "symbol", "fetched_at", "fetch_id", "status", "bars")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        staged = stage(ok)
-        if staged.isEmpty():
+        # The landed table is this batch's materialisation: later steps read
+        # it back instead of recomputing the parse.
+        landed = self._landed_table(ok)
+        landed.overwrite(ok)
+        mine = landed.read().where(F.col("batch_id") == F.lit(batch_id))
+        dates = [r[0] for r in mine.select("process_date").distinct().collect()]
+        if not dates:
             return
-        landed = self._landed_table(staged)
-        landed.overwrite(staged)
-        dates = [r[0] for r in staged.select("process_date").distinct().collect()]
         replies = landed.read().where(F.col("process_date").isin(dates)).drop("batch_id")
         chosen = newest_ok_reply(replies, SNAPSHOT_KEY)
         rows = chosen.select("process_date", "symbol", F.inline("bars")).select(*TYPED_COLUMNS)
-        self.table.overwrite_dates(stage(rows))
+        self.table.overwrite_dates(rows)
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)

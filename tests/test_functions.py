@@ -48,3 +48,13 @@ def test_digest_line_writes_na_for_missing_numbers(spark):
     df = spark.createDataFrame([("CCC", dt.date(2023, 4, 14), 20.0, None)], "s STRING, d DATE, c DOUBLE, v DOUBLE")
     line = df.select(digest_line("s", "d", "c", "v").alias("l")).collect()[0].l
     assert line == "CCC on 2023-04-14 closed at 20.00 USD; change from the previous month n/a %"
+
+
+def test_body_joins_distinct_lines_sorted(spark):
+    from marketbars.operators.digest import body_text
+
+    lines = spark.createDataFrame(
+        [("B", "B line"), ("A", "A line 2"), ("A", "A line 1"), ("B", "B line")], "symbol STRING, line STRING"
+    )
+    row = body_text(lines).collect()[0]
+    assert (row.body, row.n_lines) == ("A line 1\nA line 2\nB line", 3)

@@ -4,6 +4,7 @@ retention, and the daily run's date handling."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,25 @@ def test_resolve_process_date_cases(spark):
         6: ("invalid", None), 7: ("invalid", None), 8: ("invalid", None),
         9: ("override", dt.date(2026, 9, 2)),
     }
+
+
+def test_daily_market_report_for_a_run(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    resolved = runs.resolve_process_dates(spark.read.parquet(f"{folder}/run_requests.parquet"))
+    run = jobs._default_run(spark, folder, resolved)
+    lines = jobs.daily_market_report(spark, folder, run_id=run)
+    p = resolved.where(F.col("run_id") == run).collect()[0].process_date
+    load = daily.daily_load(spark.read.parquet(f"{folder}/payloads.parquet"), p).snapshot
+    assert lines.count() == load.select("symbol").distinct().count()
+    assert {r.process_date for r in lines.collect()} == {p}
+    body = daily.report_body(lines).collect()[0]
+    assert body.body.split("\n") == [r.line for r in lines.orderBy("symbol", "line").collect()]
+
+
+def test_daily_market_report_refuses_an_invalid_run(spark, data_dir):
+    rows = [(1, 7, "manual", dt.datetime(2026, 9, 1), dt.datetime(2026, 9, 2), '{"process_date": "14/09/2026"}')]
+    folder = tempfile.mkdtemp(prefix="runs-")
+    spark.createDataFrame(rows, "run_id BIGINT, deployment_id BIGINT, run_type STRING, logical_ts TIMESTAMP, started_at TIMESTAMP, conf STRING").write.parquet(f"{folder}/run_requests.parquet")
+    spark.read.parquet(f"{data_dir}/odd/payloads.parquet").write.parquet(f"{folder}/payloads.parquet")
+    with pytest.raises(ValueError, match="invalid"):
+        jobs.daily_market_report(spark, folder, run_id=1)
