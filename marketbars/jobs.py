@@ -119,14 +119,17 @@ def _working_copy(spark, tables_dir) -> SnapshotTable:
 
 
 def ticker_entry_validation(spark, tables_dir) -> DataFrame:
+    """Each watch-list entry with its normalised symbol and status (ok, blank, inactive, repeated)."""
     return tickers.validate_entries(read_table(spark, tables_dir, TICKERS))
 
 
 def fetch_list_build(spark, tables_dir, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The symbols to fetch: one row per wanted symbol with its list count and request address."""
     return tickers.fetch_list(read_table(spark, tables_dir, TICKERS), base_url)
 
 
 def watchlist_coverage(spark, tables_dir, process_date=None) -> DataFrame:
+    """Wanted (list, symbol) pairs missing from one stored date's snapshot (default: the newest)."""
     p = _stored_date(spark, tables_dir, process_date)
     snap = warehouse.typed_for_date(_text_rows(spark, tables_dir), p)
     return tickers.watchlist_coverage(read_table(spark, tables_dir, TICKERS), snap)
@@ -136,12 +139,14 @@ def watchlist_coverage(spark, tables_dir, process_date=None) -> DataFrame:
 
 
 def resolve_process_date(spark, tables_dir) -> DataFrame:
+    """Each run request's process date and its source: override, default or invalid."""
     return runs.resolve_process_dates(read_table(spark, tables_dir, RUN_REQUESTS)).select(
         "run_id", "process_date", "source"
     )
 
 
 def effective_run_per_date(spark, tables_dir) -> DataFrame:
+    """Per installation and resolved date, the last-started valid run and the rerun count."""
     return runs.effective_runs(runs.resolve_process_dates(read_table(spark, tables_dir, RUN_REQUESTS)))
 
 
@@ -149,38 +154,47 @@ def effective_run_per_date(spark, tables_dir) -> DataFrame:
 
 
 def payload_status(spark, tables_dir) -> DataFrame:
+    """Every landed reply with its status and number of distinct bars."""
     return replies.payload_status(_classified(spark, tables_dir))
 
 
 def payload_bars_typed(spark, tables_dir) -> DataFrame:
+    """The typed monthly bars of every ok reply."""
     return replies.payload_bars_typed(_classified(spark, tables_dir))
 
 
 def bar_value_quarantine(spark, tables_dir) -> DataFrame:
+    """Bar values of ok replies that are not numbers, one row per bad field with the raw text."""
     return replies.bar_value_quarantine(_classified(spark, tables_dir))
 
 
 def monthly_variation(spark, tables_dir) -> DataFrame:
+    """Every bar's percent change of close against the previous bar of the same reply."""
     return replies.monthly_variation(_classified(spark, tables_dir))
 
 
 def ohlc_consistency(spark, tables_dir) -> DataFrame:
+    """Bars of ok replies breaking a price/volume rule, one row per broken rule."""
     return quality.ohlc_consistency(replies.payload_bars_typed(_classified(spark, tables_dir)))
 
 
 def fetch_attempts(spark, tables_dir) -> DataFrame:
+    """Per symbol and date: attempts, ok replies, the reply to load and the last status."""
     return fetches.fetch_attempts(_classified(spark, tables_dir))
 
 
 def fetch_status_summary(spark, tables_dir) -> DataFrame:
+    """Replies and distinct symbols per process date and status."""
     return fetches.fetch_status_summary(_classified(spark, tables_dir))
 
 
 def late_replies(spark, tables_dir) -> DataFrame:
+    """Replies that landed (UTC day) after their process date, with days late."""
     return fetches.late_replies(read_table(spark, tables_dir, PAYLOADS))
 
 
 def point_in_time_history(spark, tables_dir, as_of=None) -> DataFrame:
+    """Each symbol's bars as known on a date, from its newest ok reply up to then."""
     p = _load_date(spark, tables_dir, as_of)
     return daily.point_in_time_history(_payloads(spark, tables_dir), p)
 
@@ -198,6 +212,7 @@ def daily_snapshot_load(spark, tables_dir, process_date=None, table: SnapshotTab
 
 
 def warehouse_text_rows(spark, tables_dir, process_date=None) -> DataFrame:
+    """One date's load laid out in the warehouse's nine text columns."""
     p = _load_date(spark, tables_dir, process_date)
     return daily.daily_load(_payloads(spark, tables_dir), p).text_rows()
 
@@ -250,6 +265,7 @@ def _default_run(spark, tables_dir, resolved: DataFrame):
 
 
 def snapshot_rebuild_all(spark, tables_dir) -> DataFrame:
+    """The whole typed snapshot table rebuilt from every landed reply, one load per date."""
     rows, _failed = daily.rebuild_all(_payloads(spark, tables_dir))
     table = SnapshotTable.fresh(spark, "snapshots", "typed")
     table.overwrite_dates(rows)
@@ -274,52 +290,64 @@ def snapshot_backfill_range(spark, tables_dir, first=None, last=None) -> DataFra
 
 
 def snapshot_typed_scan(spark, tables_dir) -> DataFrame:
+    """The stored text table read as typed snapshot rows (rows without keys left out)."""
     return _typed(spark, tables_dir)
 
 
 def snapshot_for_date(spark, tables_dir, process_date=None) -> DataFrame:
+    """One stored date's typed snapshot (default: the newest valid date)."""
     p = _stored_date(spark, tables_dir, process_date)
     return warehouse.typed_for_date(_text_rows(spark, tables_dir), p)
 
 
 def duplicate_audit(spark, tables_dir) -> DataFrame:
+    """Total rows, distinct rows and a verdict for the stored table; removes nothing."""
     return quality.duplicate_audit(_text_rows(spark, tables_dir).select(*warehouse.TEXT_COLUMNS))
 
 
 def duplicate_audit_per_date(spark, tables_dir) -> DataFrame:
+    """The duplicate audit per stored process date, with its symbol count."""
     return quality.duplicate_audit_per_date(_text_rows(spark, tables_dir).select(*warehouse.TEXT_COLUMNS))
 
 
 def approx_symbols_per_date(spark, tables_dir) -> DataFrame:
+    """HyperLogLog estimate of distinct symbols per stored process date."""
     return quality.approx_symbols_per_date(_text_rows(spark, tables_dir))
 
 
 def variation_quantiles(spark, tables_dir) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentiles of stored monthly change per date."""
     return quality.variation_quantiles(_typed(spark, tables_dir))
 
 
 def format_two_decimals(spark, tables_dir) -> DataFrame:
+    """Each distinct stored monthly change written with two decimals, as the digest prints it."""
     return quality.two_decimal_texts(_text_rows(spark, tables_dir))
 
 
 def latest_values_report(spark, tables_dir) -> DataFrame:
+    """Each symbol's latest stored bar with close and monthly change, keeping tied rows."""
     return series.latest_values_report(_text_rows(spark, tables_dir))
 
 
 def latest_values_digest(spark, tables_dir) -> DataFrame:
+    """One digest sentence per latest-values row."""
     report = series.latest_values_report(_text_rows(spark, tables_dir))
     return digest.digest_lines(report).select("symbol", "line")
 
 
 def latest_per_snapshot(spark, tables_dir) -> DataFrame:
+    """Per stored date and symbol, the rows at its newest bar date."""
     return series.latest_per_snapshot(_typed(spark, tables_dir))
 
 
 def digest_body(spark, tables_dir) -> DataFrame:
+    """One digest message per stored date: subject, sorted lines and their count."""
     return digest.digest_by_date(series.latest_per_snapshot(_typed(spark, tables_dir)))
 
 
 def digest_per_watchlist(spark, tables_dir, process_date=None) -> DataFrame:
+    """One digest message per watch list for a stored date, with its own symbols' lines."""
     p = _stored_date(spark, tables_dir, process_date)
     latest = series.latest_per_snapshot(warehouse.typed_for_date(_text_rows(spark, tables_dir), p))
     wanted = tickers.wanted_symbols(read_table(spark, tables_dir, TICKERS))
@@ -327,24 +355,29 @@ def digest_per_watchlist(spark, tables_dir, process_date=None) -> DataFrame:
 
 
 def stored_variation_check(spark, tables_dir) -> DataFrame:
+    """Stored monthly changes that disagree with a recomputation inside their snapshot."""
     return series.stored_variation_check(_typed(spark, tables_dir))
 
 
 def bar_revisions(spark, tables_dir) -> DataFrame:
+    """Bars whose close differs between stored snapshots, with version counts and range."""
     return series.bar_revisions(_typed(spark, tables_dir))
 
 
 def month_gaps(spark, tables_dir, process_date=None) -> DataFrame:
+    """Months without a bar between a symbol's consecutive bars in one stored date."""
     p = _stored_date(spark, tables_dir, process_date)
     return series.month_gaps(warehouse.typed_for_date(_text_rows(spark, tables_dir), p))
 
 
 def stale_symbols(spark, tables_dir, process_date=None) -> DataFrame:
+    """Symbols whose newest bar in one stored date is older than the month before it."""
     p = _stored_date(spark, tables_dir, process_date)
     return series.stale_symbols(warehouse.typed_for_date(_text_rows(spark, tables_dir), p), p)
 
 
 def snapshot_diff(spark, tables_dir, date_a=None, date_b=None) -> DataFrame:
+    """Bars added, removed or changed between two stored dates (default: the two newest)."""
     if date_a is None or date_b is None:
         newest = latest_stored_dates(spark, tables_dir, 2)
         date_b, date_a = newest[0], newest[-1]
@@ -352,6 +385,7 @@ def snapshot_diff(spark, tables_dir, date_a=None, date_b=None) -> DataFrame:
 
 
 def snapshot_reconciliation(spark, tables_dir, process_date=None) -> DataFrame:
+    """One stored date checked against a rebuild from its landed replies."""
     p = _load_date(spark, tables_dir, process_date)
     stored = warehouse.typed_for_date(_text_rows(spark, tables_dir), p)
     rebuilt = daily.daily_load(_payloads(spark, tables_dir), p).snapshot
@@ -362,6 +396,7 @@ def snapshot_reconciliation(spark, tables_dir, process_date=None) -> DataFrame:
 
 
 def delete_process_date(spark, tables_dir, process_date=None) -> DataFrame:
+    """The stored table after dropping one date's partition (default: the newest)."""
     p = _stored_date(spark, tables_dir, process_date)
     table = _working_copy(spark, tables_dir)
     table.delete_date(p)
@@ -436,12 +471,6 @@ def latest_close_stream(spark, tables_dir, checkpoint: str | None = None) -> Dat
     return stream.result()
 
 
-def work_database_name(spark) -> str:
-    from marketbars.plans.storage import work_database
-
-    return work_database(spark)
-
-
 # ------------------------------------------------------ quarantines, audits
 
 
