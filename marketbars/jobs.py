@@ -11,6 +11,7 @@ checkpoint folder and change that copy.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from marketbars.functions import parse_iso_date
 from marketbars.operators import digest, fetches, quality, runs, series, tickers
 from marketbars.plans import daily
-from marketbars.plans.storage import SnapshotTable, stage
+from marketbars.plans.storage import SnapshotTable, save_side_output, stage
 from marketbars.sources import payloads as replies
 from marketbars.sources import warehouse
 from marketbars.sources.tables import PAYLOADS, RUN_REQUESTS, SNAPSHOT_ROWS, TICKERS, read_table
 
+log = logging.getLogger("marketbars")
+
 DEFAULT_BASE_URL = "https://marketdata.example/query"
 DEFAULT_RETENTION = 30
 BACKFILL_DAYS = 7
@@ -119,8 +122,12 @@ def _working_copy(spark, tables_dir) -> SnapshotTable:
 
 
 def ticker_entry_validation(spark, tables_dir) -> DataFrame:
-    """Each watch-list entry with its normalised symbol and status (ok, blank, inactive, repeated)."""
-    return tickers.validate_entries(read_table(spark, tables_dir, TICKERS))
+    """Each watch-list entry with its normalised symbol and status (ok, blank,
+    inactive, repeated); entries that are not ok are kept in a quarantine table."""
+    validated = tickers.validate_entries(read_table(spark, tables_dir, TICKERS))
+    name = save_side_output(tickers.entry_quarantine(validated), "ticker_quarantine")
+    log.info("watch-list entries that are not ok: %s", name)
+    return validated
 
 
 def fetch_list_build(spark, tables_dir, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -154,8 +161,12 @@ def effective_run_per_date(spark, tables_dir) -> DataFrame:
 
 
 def payload_status(spark, tables_dir) -> DataFrame:
-    """Every landed reply with its status and number of distinct bars."""
-    return replies.payload_status(_classified(spark, tables_dir))
+    """Every landed reply with its status and number of distinct bars; replies
+    that are not ok are kept, with status and error text, in a quarantine table."""
+    classified = _classified(spark, tables_dir)
+    name = save_side_output(replies.reply_quarantine(classified), "reply_quarantine")
+    log.info("replies that are not ok: %s", name)
+    return replies.payload_status(classified)
 
 
 def payload_bars_typed(spark, tables_dir) -> DataFrame:
@@ -205,12 +216,26 @@ def point_in_time_history(spark, tables_dir, as_of=None) -> DataFrame:
 def daily_snapshot_load(spark, tables_dir, process_date=None, table: SnapshotTable | None = None) -> DataFrame:
     """The daily load of P written over partition P of a typed snapshot table."""
     p = _load_date(spark, tables_dir, process_date)
-    load = daily.daily_load(_payloads(spark, tables_dir), p)
+    load = daily.daily_load(_payloads(spark, tables_dir), p, staged=True)
+    report_load(load)
     table = table or SnapshotTable.fresh(spark, "snapshots", "typed")
     daily.replace_snapshot(table, load)
     return table.read_date(p)
 
 
+def report_load(load: daily.DailyLoad) -> dict:
+    """Keep a load's quarantine and failed symbols in tables and log its audit."""
+    audit = load.audit().collect()[0].asDict()
+    out = {
+        "process_date": load.process_date.isoformat(),
+        "quarantine": save_side_output(load.quarantine, "load_quarantine"),
+        "failed_symbols": save_side_output(load.failed_symbols, "failed_symbols"),
+        **audit,
+    }
+    log.info("daily load %s", out)
+    return out
+
+
 def warehouse_text_rows(spark, tables_dir, process_date=None) -> DataFrame:
     """One date's load laid out in the warehouse's nine text columns."""
     p = _load_date(spark, tables_dir, process_date)
@@ -242,31 +267,42 @@ def daily_market_report(spark, tables_dir, run_id=None) -> DataFrame:
         raise ValueError(f"run {run_id} has an invalid process date; nothing written")
     p = row[0]["process_date"]
     table = SnapshotTable.fresh(spark, "snapshots", "typed")
-    load = daily.daily_load(_payloads(spark, tables_dir), p)
+    load = daily.daily_load(_payloads(spark, tables_dir), p, staged=True)
+    report_load(load)
     daily.replace_snapshot(table, load)
     return daily.report_lines(table.read_date(p))
 
 
 def _default_run(spark, tables_dir, resolved: DataFrame):
-    """The last-started valid run whose date has an ok reply."""
-    ok_dates = (
-        _classified(spark, tables_dir).where(F.col("status") == replies.OK)
-        .select("process_date").distinct()
-    )
-    row = (
+    """The last-started valid run whose date has an ok reply.
+
+    Runs are tried newest first, a few at a time; replies are parsed only
+    for the dates of the runs being tried.
+    """
+    candidates = (
         resolved.where(F.col("source") != runs.INVALID)
-        .join(ok_dates, "process_date", "left_semi")
         .orderBy(F.desc("started_at"), F.desc("run_id"))
-        .select("run_id").limit(1).collect()
+        .select("run_id", "process_date").limit(200).collect()
     )
-    if not row:
-        raise ValueError("no valid run has replies to load")
-    return row[0][0]
+    pays = read_table(spark, tables_dir, PAYLOADS)
+    for start in range(0, len(candidates), 10):
+        batch = candidates[start:start + 10]
+        dates = sorted({r.process_date for r in batch})
+        ok = {
+            r[0]
+            for r in replies.classify_replies(pays.where(F.col("process_date").isin(dates)))
+            .where(F.col("status") == replies.OK).select("process_date").distinct().collect()
+        }
+        for r in batch:
+            if r.process_date in ok:
+                return r.run_id
+    raise ValueError("no valid run has replies to load")
 
 
 def snapshot_rebuild_all(spark, tables_dir) -> DataFrame:
     """The whole typed snapshot table rebuilt from every landed reply, one load per date."""
-    rows, _failed = daily.rebuild_all(_payloads(spark, tables_dir))
+    rows, failed = daily.rebuild_all(_payloads(spark, tables_dir))
+    log.info("symbols without an ok reply, per date: %s", save_side_output(failed, "failed_symbols"))
     table = SnapshotTable.fresh(spark, "snapshots", "typed")
     table.overwrite_dates(rows)
     return table.read().select(
@@ -290,7 +326,10 @@ def snapshot_backfill_range(spark, tables_dir, first=None, last=None) -> DataFra
 
 
 def snapshot_typed_scan(spark, tables_dir) -> DataFrame:
-    """The stored text table read as typed snapshot rows (rows without keys left out)."""
+    """The stored text table read as typed snapshot rows; rows without a symbol,
+    bar date or process date are written, unchanged, to a quarantine table."""
+    name = save_side_output(warehouse.scan_quarantine(_text_rows(spark, tables_dir)), "scan_quarantine")
+    log.info("stored rows rejected by the typed scan: %s", name)
     return _typed(spark, tables_dir)
 
 

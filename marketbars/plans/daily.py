@@ -19,7 +19,7 @@ from marketbars.functions import iso_date_literal, utc_date
 from marketbars.operators.digest import bodies, digest_lines
 from marketbars.operators.quality import duplicate_audit
 from marketbars.operators.series import latest_per_snapshot
-from marketbars.plans.storage import SnapshotTable, staged_nonempty
+from marketbars.plans.storage import SnapshotTable, stage, staged_nonempty
 from marketbars.sources.payloads import BAR_FIELDS, OK, classify_replies, newest_ok_reply, reply_quarantine
 from marketbars.sources.warehouse import TYPED_COLUMNS, text_rows
 
@@ -67,14 +67,18 @@ class DailyLoad:
         return text_rows(self.snapshot)
 
 
-def daily_load(payloads: DataFrame, process_date) -> DailyLoad:
-    """Build (lazily) the load of one process date from the landed replies.
+def daily_load(payloads: DataFrame, process_date, staged: bool = False) -> DailyLoad:
+    """Build the load of one process date from the landed replies.
 
     The date filter reaches the Parquet scan, so only P's replies are read
-    and parsed.
+    and parsed.  With ``staged``, the parsed replies of P are materialised
+    once in the checkpoint folder, so the statuses, quarantine, failed
+    symbols, audit and rows all reuse one parse.
     """
     p = _date(process_date)
     classified = classify_replies(payloads.where(F.col("process_date") == F.lit(p)))
+    if staged:
+        classified = stage(classified)
     return DailyLoad(
         process_date=p,
         statuses=classified.select("fetch_id", "symbol", "process_date", "fetched_at", "status", "n_bars"),

@@ -178,3 +178,11 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
+
+
+def save_side_output(df: DataFrame, prefix: str) -> str:
+    """Write a side output (a quarantine, a list of failed symbols) as a new
+    table in the working database and return its name."""
+    name = f"{work_database(df.sparkSession)}.{unique_name(prefix)}"
+    df.write.saveAsTable(name)
+    return name
