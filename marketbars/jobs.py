@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketbars.functions import parse_iso_date
 from marketbars.operators import digest, fetches, quality, runs, series, tickers
 from marketbars.plans import daily
-from marketbars.plans.storage import SnapshotTable, save_side_output, stage
+from marketbars.plans.storage import SnapshotTable, save_side_output, stage, staged_nonempty
 from marketbars.sources import payloads as replies
 from marketbars.sources import warehouse
 from marketbars.sources.tables import PAYLOADS, RUN_REQUESTS, SNAPSHOT_ROWS, TICKERS, read_table
@@ -163,7 +163,8 @@ def effective_run_per_date(spark, tables_dir) -> DataFrame:
 def payload_status(spark, tables_dir) -> DataFrame:
     """Every landed reply with its status and number of distinct bars; replies
     that are not ok are kept, with status and error text, in a quarantine table."""
-    classified = _classified(spark, tables_dir)
+    slim = _classified(spark, tables_dir).drop("bars")
+    classified = stage(slim)  # one parse for both outputs
     name = save_side_output(replies.reply_quarantine(classified), "reply_quarantine")
     log.info("replies that are not ok: %s", name)
     return replies.payload_status(classified)
@@ -246,7 +247,7 @@ def replace_process_date(spark, tables_dir, process_date=None) -> DataFrame:
     """The stored text table after replacing P's rows with a fresh load."""
     p = _load_date(spark, tables_dir, process_date)
     load = daily.daily_load(_payloads(spark, tables_dir), p)
-    rows = stage(load.text_rows())
+    rows = staged_nonempty(load.text_rows(), f"replace {p}")  # built and checked first
     table = _working_copy(spark, tables_dir)
     table.replace_date(rows, p)
     return table.read()
@@ -301,7 +302,7 @@ def _default_run(spark, tables_dir, resolved: DataFrame):
 
 def snapshot_rebuild_all(spark, tables_dir) -> DataFrame:
     """The whole typed snapshot table rebuilt from every landed reply, one load per date."""
-    rows, failed = daily.rebuild_all(_payloads(spark, tables_dir))
+    rows, failed = daily.rebuild_all(_payloads(spark, tables_dir), staged=True)
     log.info("symbols without an ok reply, per date: %s", save_side_output(failed, "failed_symbols"))
     table = SnapshotTable.fresh(spark, "snapshots", "typed")
     table.overwrite_dates(rows)

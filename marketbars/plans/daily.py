@@ -94,10 +94,13 @@ def replace_snapshot(table: SnapshotTable, load: DailyLoad) -> None:
     table.replace_date(rows, load.process_date)
 
 
-def rebuild_all(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rebuild_all(payloads: DataFrame, staged: bool = False) -> tuple[DataFrame, DataFrame]:
     """Every process date's snapshot from all landed replies, and per date
-    the symbols with no ok reply."""
+    the symbols with no ok reply.  With ``staged`` the parsed replies are
+    materialised once and both results read them."""
     classified = classify_replies(payloads)
+    if staged:
+        classified = stage(classified.select("process_date", "symbol", "fetched_at", "fetch_id", "status", "bars"))
     return snapshots_from_replies(classified), failed_symbols(classified)
 
 
