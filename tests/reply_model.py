@@ -1,4 +1,4 @@
-"""A plain-Python statement of how provider replies are judged and flattened.
+"""A plain-Python statement of how provider replies are classified and flattened.
 
 Used only by the tests as a brute-force model of the Spark jobs: it parses
 each reply with Python's own JSON decoder, one at a time.
@@ -49,7 +49,7 @@ def whole(text):
     return int(t) if t is not None and _WHOLE.fullmatch(t) else None
 
 
-def judge(payload):
+def classify_reply(payload):
     """(status, bars) with bars a date-sorted list of (date, raw values)."""
     if payload is None:
         return "request_error", []

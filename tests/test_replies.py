@@ -13,7 +13,7 @@ from marketbars import jobs
 from marketbars.plans import daily
 from marketbars.sources import payloads as P
 from tests.compare import same_rows
-from tests.reply_model import judge, typed_bars
+from tests.reply_model import classify_reply, typed_bars
 
 SCHEMA = "fetch_id BIGINT, symbol STRING, process_date DATE, fetched_at TIMESTAMP, http_status INT, payload STRING, error STRING"
 T0 = dt.datetime(2023, 5, 1, 6, 0, 0)
@@ -88,7 +88,7 @@ def test_status_matches_python_model(spark, landed):
     folder, pdf = landed
     want = []
     for r in pdf.itertuples():
-        status, bars = judge(r.payload)
+        status, bars = classify_reply(r.payload)
         want.append((r.fetch_id, status, len(bars)))
     got = [(r.fetch_id, r.status, r.n_bars) for r in jobs.payload_status(spark, folder).collect()]
     assert same_rows(got, want)
@@ -98,7 +98,7 @@ def test_bars_and_variation_match_python_model(spark, landed):
     folder, pdf = landed
     want = []
     for r in pdf.itertuples():
-        status, bars = judge(r.payload)
+        status, bars = classify_reply(r.payload)
         for d, o, h, l, c, v, prev, var in typed_bars(bars):
             want.append((r.fetch_id, d, o, h, l, c, v, prev, var))
     got = jobs.monthly_variation(spark, folder).drop("symbol", "close").join(
@@ -112,7 +112,7 @@ def test_daily_load_matches_python_model(spark, landed):
     p = jobs.latest_ok_date(spark, folder)
     best = {}
     for r in pdf[pdf.process_date == pd.Timestamp(p).date()].itertuples():
-        status, bars = judge(r.payload)
+        status, bars = classify_reply(r.payload)
         if status != "ok":
             continue
         key = (r.fetched_at, r.fetch_id)
