@@ -219,7 +219,7 @@ def daily_snapshot_load(spark, tables_dir, process_date=None, table: SnapshotTab
     p = _load_date(spark, tables_dir, process_date)
     load = daily.daily_load(_payloads(spark, tables_dir), p, staged=True)
     report_load(load)
-    table = table or SnapshotTable.fresh(spark, "snapshots", "typed")
+    table = table.ensure() if table is not None else SnapshotTable.fresh(spark, "snapshots", "typed")
     daily.replace_snapshot(table, load)
     return table.read_date(p)
 
@@ -253,7 +253,7 @@ def replace_process_date(spark, tables_dir, process_date=None) -> DataFrame:
     return table.read()
 
 
-def daily_market_report(spark, tables_dir, run_id=None) -> DataFrame:
+def daily_market_report(spark, tables_dir, run_id=None, table: SnapshotTable | None = None) -> DataFrame:
     """The whole daily run of one run request; returns one line per symbol.
 
     The run's date is resolved and validated once and used for every step.
@@ -267,7 +267,7 @@ def daily_market_report(spark, tables_dir, run_id=None) -> DataFrame:
     if row[0]["source"] == runs.INVALID:
         raise ValueError(f"run {run_id} has an invalid process date; nothing written")
     p = row[0]["process_date"]
-    table = SnapshotTable.fresh(spark, "snapshots", "typed")
+    table = table.ensure() if table is not None else SnapshotTable.fresh(spark, "snapshots", "typed")
     load = daily.daily_load(_payloads(spark, tables_dir), p, staged=True)
     report_load(load)
     daily.replace_snapshot(table, load)
