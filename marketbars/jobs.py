@@ -243,12 +243,15 @@ def warehouse_text_rows(spark, tables_dir, process_date=None) -> DataFrame:
     return daily.daily_load(_payloads(spark, tables_dir), p).text_rows()
 
 
-def replace_process_date(spark, tables_dir, process_date=None) -> DataFrame:
-    """The stored text table after replacing P's rows with a fresh load."""
+def replace_process_date(spark, tables_dir, process_date=None, table: SnapshotTable | None = None) -> DataFrame:
+    """The stored text table after replacing P's rows with a fresh load.
+
+    Works on ``table`` in place when given; otherwise on a working copy of the
+    stored rows, so the input folder is never changed."""
     p = _load_date(spark, tables_dir, process_date)
     load = daily.daily_load(_payloads(spark, tables_dir), p)
     rows = staged_nonempty(load.text_rows(), f"replace {p}")  # built and checked first
-    table = _working_copy(spark, tables_dir)
+    table = table or _working_copy(spark, tables_dir)
     table.replace_date(rows, p)
     return table.read()
 
@@ -435,28 +438,33 @@ def snapshot_reconciliation(spark, tables_dir, process_date=None) -> DataFrame:
 # ------------------------------------------------------------ maintenance
 
 
-def delete_process_date(spark, tables_dir, process_date=None) -> DataFrame:
-    """The stored table after dropping one date's partition (default: the newest)."""
+def delete_process_date(spark, tables_dir, process_date=None, table: SnapshotTable | None = None) -> DataFrame:
+    """The stored table after dropping one date's partition (default: the newest);
+    in place on ``table`` when given, else on a working copy."""
     p = _stored_date(spark, tables_dir, process_date)
-    table = _working_copy(spark, tables_dir)
+    table = table or _working_copy(spark, tables_dir)
     table.delete_date(p)
     return table.read()
 
 
-def snapshot_retention(spark, tables_dir, keep: int = DEFAULT_RETENTION) -> DataFrame:
-    """The stored text table after keeping only the newest ``keep`` dates."""
+def snapshot_retention(
+    spark, tables_dir, keep: int = DEFAULT_RETENTION, table: SnapshotTable | None = None
+) -> DataFrame:
+    """The stored text table after keeping only the newest ``keep`` dates;
+    in place on ``table`` when given, else on a working copy."""
     if keep < 1:
         raise ValueError("keep at least one process date")
-    table = _working_copy(spark, tables_dir)
+    table = table or _working_copy(spark, tables_dir)
     stored = table.partition_values()
     newest = set(sorted((v for v in stored if _valid_iso(v)), reverse=True)[:keep])
     table.drop_partition_values([v for v in stored if v not in newest])
     return table.read()
 
 
-def snapshot_dedup(spark, tables_dir) -> DataFrame:
-    """The stored text table after dropping exact repeated rows."""
-    table = _working_copy(spark, tables_dir)
+def snapshot_dedup(spark, tables_dir, table: SnapshotTable | None = None) -> DataFrame:
+    """The stored text table after dropping exact repeated rows; in place on
+    ``table`` when given, else on a working copy."""
+    table = table or _working_copy(spark, tables_dir)
     table.overwrite_all(table.read().distinct())
     return table.read()
 

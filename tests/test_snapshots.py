@@ -153,3 +153,18 @@ def test_daily_market_report_refuses_an_invalid_run(spark, data_dir):
     spark.read.parquet(f"{data_dir}/odd/payloads.parquet").write.parquet(f"{folder}/payloads.parquet")
     with pytest.raises(ValueError, match="invalid"):
         jobs.daily_market_report(spark, folder, run_id=1)
+
+
+def test_maintenance_in_place_on_a_given_table(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    rows = spark.read.parquet(f"{folder}/snapshot_rows.parquet")
+    table = SnapshotTable.fresh(spark, "kept", "text")
+    table.append(rows)
+    dates = sorted(v for v in table.partition_values() if v)
+    jobs.snapshot_retention(spark, folder, keep=3, table=table)
+    assert sorted(v for v in table.partition_values()) == dates[-3:]
+    jobs.delete_process_date(spark, folder, process_date=dates[-1], table=table)
+    assert sorted(table.partition_values()) == dates[-3:-1]
+    out = jobs.snapshot_dedup(spark, folder, table=table)
+    want = rows.where(F.col("process_date").isin(dates[-3:-1])).distinct()
+    assert same_rows(out.collect(), want.select(*out.columns).collect())
