@@ -560,7 +560,22 @@ SELECT {TEXT_COLS} FROM snapshot_rows
 WHERE NOT coalesce(symbol IS NOT NULL AND {_iso('date_from')} IS NOT NULL AND {_iso('process_date')} IS NOT NULL, false)
 """
 
+DAILY_MARKET_REPORT_SQL = f"""
+WITH {_REPLIES}, {_CHOSEN}, {_LOADED}, {_RESOLVED},
+v AS (SELECT run_id, started_at,
+             CASE source WHEN 'default' THEN {_utc_date('started_at')} ELSE given END AS process_date
+      FROM resolved WHERE source <> 'invalid'),
+run AS (SELECT process_date FROM v
+        WHERE process_date IN (SELECT process_date FROM status WHERE status = 'ok')
+        ORDER BY started_at DESC, run_id DESC LIMIT 1),
+l AS (SELECT * FROM loaded WHERE process_date = (SELECT process_date FROM run)),
+lat AS (SELECT *, rank() OVER (PARTITION BY symbol ORDER BY date_from DESC) AS rk FROM l)
+SELECT DISTINCT process_date, symbol, {_line('symbol', 'date_from', 'close', 'monthly_variation')} AS line
+FROM lat WHERE rk = 1
+"""
+
 REFERENCE_SQL.update({
+    "daily_market_report": DAILY_MARKET_REPORT_SQL,
     "latest_close_stream": LATEST_CLOSE_STREAM_SQL,
     "ticker_entry_quarantine": TICKER_ENTRY_QUARANTINE_SQL,
     "snapshot_scan_quarantine": SNAPSHOT_SCAN_QUARANTINE_SQL,
