@@ -546,3 +546,12 @@ def daily_load_audit(spark, tables_dir, process_date=None) -> DataFrame:
     """Total, distinct and has-duplicates of one date's load, before writing."""
     p = _load_date(spark, tables_dir, process_date)
     return daily.daily_load(_payloads(spark, tables_dir), p).audit()
+
+
+def typed_snapshot_copy(spark, tables_dir, table: SnapshotTable | None = None) -> DataFrame:
+    """A typed, date-partitioned copy of the stored text table, brought up to
+    date by converting only the dates it lacks; returns the copy."""
+    table = table.ensure() if table is not None else SnapshotTable.fresh(spark, "typed_copy", "typed")
+    written = daily.sync_typed_copy(_text_rows(spark, tables_dir), table)
+    log.info("typed copy %s: %d dates converted", table.name, len(written))
+    return table.read()

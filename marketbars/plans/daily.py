@@ -143,3 +143,21 @@ def report_lines(snapshot_one_date: DataFrame) -> DataFrame:
 def report_body(lines: DataFrame) -> DataFrame:
     """The digest body of a report: lines sorted by symbol, newline-joined."""
     return bodies(lines.select("symbol", "line")).select("body", "n_lines")
+
+
+def sync_typed_copy(text_rows: DataFrame, typed: SnapshotTable, refresh=()) -> list:
+    """Bring a typed, date-partitioned copy of the warehouse text table up to
+    date: convert the stored dates the copy lacks (and any dates listed in
+    ``refresh``), overwriting only those partitions.  Returns the dates
+    written.  Rows the typed scan rejects are not copied."""
+    from marketbars.functions import parse_iso_date
+    from marketbars.sources.warehouse import typed_scan
+
+    # Dates holding at least one row the typed scan keeps.
+    stored = {r[0] for r in typed_scan(text_rows).select("process_date").distinct().collect()}
+    have = {_date(v) for v in typed.partition_values() if v}
+    todo = sorted((stored - have) | {_date(d) for d in refresh})
+    if todo:
+        rows = typed_scan(text_rows.where(parse_iso_date("process_date").isin(todo)))
+        typed.overwrite_dates(rows)
+    return todo

@@ -575,6 +575,7 @@ FROM lat WHERE rk = 1
 """
 
 REFERENCE_SQL.update({
+    "typed_snapshot_copy": SNAPSHOT_TYPED_SCAN_SQL,
     "daily_market_report": DAILY_MARKET_REPORT_SQL,
     "latest_close_stream": LATEST_CLOSE_STREAM_SQL,
     "ticker_entry_quarantine": TICKER_ENTRY_QUARANTINE_SQL,

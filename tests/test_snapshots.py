@@ -168,3 +168,17 @@ def test_maintenance_in_place_on_a_given_table(spark, data_dir):
     out = jobs.snapshot_dedup(spark, folder, table=table)
     want = rows.where(F.col("process_date").isin(dates[-3:-1])).distinct()
     assert same_rows(out.collect(), want.select(*out.columns).collect())
+
+
+def test_typed_copy_converts_only_missing_dates(spark, data_dir):
+    from marketbars.sources.warehouse import typed_scan
+
+    rows = spark.read.parquet(f"{data_dir}/odd/snapshot_rows.parquet")
+    copy = SnapshotTable.fresh(spark, "copy", "typed")
+    dates = sorted({r[0] for r in typed_scan(rows).select("process_date").distinct().collect()})
+    first = daily.sync_typed_copy(rows.where(F.col("process_date") <= dates[2].isoformat()), copy)
+    assert first == dates[:3]
+    second = daily.sync_typed_copy(rows, copy)
+    assert second == dates[3:]
+    assert daily.sync_typed_copy(rows, copy) == []
+    assert same_rows(copy.read().collect(), typed_scan(rows).collect())
