@@ -3,9 +3,10 @@
 Each job takes ``(spark, tables_dir)`` plus keyword parameters and returns a
 DataFrame.  A parameter left out is derived from the data with a small
 aggregate (for example the latest process date with an ok reply), so every
-job runs on whatever folder it is given.  Jobs that change a table first
-copy the stored text table into a fresh working table in the shared
-checkpoint folder and change that copy.
+job runs on whatever folder it is given.  Jobs that change a table work in
+place on a ``table`` given to them; without one they first copy the stored
+text table into a fresh working table in the shared checkpoint folder and
+change that copy, so the input folder is never modified.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from marketbars.plans import daily
 from marketbars.plans.storage import SnapshotTable, save_side_output, stage, staged_nonempty
 from marketbars.sources import payloads as replies
 from marketbars.sources import warehouse
-from marketbars.sources.tables import PAYLOADS, RUN_REQUESTS, SNAPSHOT_ROWS, TICKERS, read_table
+from marketbars.sources.tables import PAYLOADS, RUN_REQUESTS, SNAPSHOT_ROWS, TICKERS, read_table, spread
 
 log = logging.getLogger("marketbars")
 
@@ -43,8 +44,6 @@ def _classified(spark, tables_dir) -> DataFrame:
 
 
 def _text_rows(spark, tables_dir) -> DataFrame:
-    from marketbars.sources.tables import spread
-
     return spread(read_table(spark, tables_dir, SNAPSHOT_ROWS))
 
 
@@ -54,11 +53,11 @@ def _typed(spark, tables_dir) -> DataFrame:
 
 # ------------------------------------------------------- default parameters
 
-_ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+_ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def _valid_iso(text) -> bool:
-    if text is None or not _ISO.match(text):
+    if text is None or not _ISO.fullmatch(text):
         return False
     try:
         _dt.datetime.strptime(text, "%Y-%m-%d")
