@@ -273,7 +273,9 @@ def daily_market_report(spark, tables_dir, run_id=None, table: SnapshotTable | N
     load = daily.daily_load(_payloads(spark, tables_dir), p, staged=True)
     report_load(load)
     daily.replace_snapshot(table, load)
-    return daily.report_lines(table.read_date(p))
+    lines = daily.report_lines(table.read_date(p))
+    log.info("digest body of %s: %s", p, save_side_output(daily.report_body(lines), "digest_body"))
+    return lines
 
 
 def _default_run(spark, tables_dir, resolved: DataFrame):
