@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import packing, pii, pivots, records, tiling, toxicity, url_filter, wrappers
+from marketbars.llm import group_join, packing, pii, pivots, records, tiling, toxicity, url_filter, wrappers
 from marketbars.llm.common import work_path
 from marketbars.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     records.read_records(spark, path).write.parquet(f"{path}_index")
     index = records.token_starts(spark.read.parquet(f"{path}_index"))
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by 85 % common four-word shingles."""
+    return group_join.overlap_components(read_table(spark, tables_dir, "documents"), words=4, percent=85)
