@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,14 @@ def table(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer's file: ``path``, or ``name`` in the folder TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def keep_texts(docs: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
+    """The rows of ``docs`` whose text (null counts as empty) ``keep`` accepts, with all their columns."""
+    column = docs.columns.index("text")
+
+    def choose(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([keep(t or "") for t in batch.column(column).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(choose, docs.schema)

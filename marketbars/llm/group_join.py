@@ -183,3 +183,9 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     named = classes.join(found, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
     return signed.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest id of each component; rows without an id all stay."""
+    first = overlap_components(docs, words, percent).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import group_join, packing, pii, pivots, records, tiling, toxicity, url_filter, wrappers
+from marketbars.llm import group_join, packing, pii, pivots, records, suffixes, tiling, toxicity, url_filter, wrappers
 from marketbars.llm.common import work_path
 from marketbars.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents linked by 85 % common four-word shingles."""
     return group_join.overlap_components(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    left = suffixes.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

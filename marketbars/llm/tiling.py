@@ -7,10 +7,10 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketbars.llm.common import id_and_text, table
+from marketbars.llm.common import id_and_text, keep_texts, table
 
 WORD = re.compile(r"\w+")
 MIX = 0x9E3779B97F4A7C15
@@ -104,26 +104,30 @@ class Benchmark:
         return found
 
 
+def benchmark_blocks(benchmark: DataFrame, seed_words: int = 5, block_bytes: int = 8 << 20) -> list[Broadcast]:
+    """The test items with a text, in blocks of at most ``block_bytes`` of text (or one item)."""
+    context, blocks, items, size = benchmark.sparkSession.sparkContext, [], [], 0
+    for row in benchmark.where("text IS NOT NULL").select("item_id", "text").toLocalIterator():
+        if items and size + len(row.text) > block_bytes:
+            blocks.append(context.broadcast(Benchmark(items, seed_words)))
+            items, size = [], 0
+        items.append((row.item_id, row.text))
+        size += len(row.text)
+    return [*blocks, context.broadcast(Benchmark(items, seed_words))]
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, seed_words: int = 5, block_bytes: int = 8 << 20) -> DataFrame:
     """Documents that hold a benchmark item, whole or in reordered passages.
 
-    Items are taken in blocks of at most ``block_bytes`` of text (or one item),
-    so what a task holds doesn't grow with the benchmark; every document is
+    Items are taken in blocks (see :func:`benchmark_blocks`), so what a task holds doesn't grow with the benchmark; every document is
     compared with each block.  A document that shares ``seed_words`` words in a
     row with an item is tiled against it, and reported if the tiles cover at least
     ``coverage`` of the item's words.  One row per document row and leaked item.
     Items and documents without words match nothing; repeated items are reported
     each.
     """
-    blocks, size = [[]], 0
-    for row in benchmark.where("text IS NOT NULL").select("item_id", "text").toLocalIterator():
-        size += len(row.text)
-        if blocks[-1] and size > block_bytes:
-            blocks, size = [*blocks, []], len(row.text)
-        blocks[-1].append((row.item_id, row.text))
-    context, found = docs.sparkSession.sparkContext, None
-    for items in blocks:
-        shared = context.broadcast(Benchmark(items, seed_words))
+    found = None
+    for shared in benchmark_blocks(benchmark, seed_words, block_bytes):
 
         def search(batches, shared=shared):
             for batch in batches:
@@ -134,3 +138,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6
         part = id_and_text(docs).mapInArrow(search, "doc_id long, item_id long, coverage double, n_tiles int, longest_tile int")
         found = part if found is None else found.unionByName(part)
     return found
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.6, seed_words: int = 5) -> DataFrame:
+    """``docs`` without the rows that :func:`benchmark_leaks` reports."""
+    for shared in benchmark_blocks(benchmark, seed_words):
+        docs = keep_texts(docs, lambda text, shared=shared: not shared.value.leaks(text, coverage))
+    return docs

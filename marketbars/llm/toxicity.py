@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import id_and_text, table
+from marketbars.llm.common import id_and_text, keep_texts, table
 
 BITS = 18
 SENTENCE_END = re.compile(r"[.!?\n]+")
@@ -141,3 +141,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
             yield table({"doc_id": batch.column(0), "score": scores, "predicted": [int(p >= threshold) for p in scores], "sentences": spots}, schema)
 
     return id_and_text(docs).mapInArrow(judge, "doc_id long, score double, predicted int, sentences array<struct<start: long, end: long, score: double>>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that score at least ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, lambda text: shared.value.score(text)[0] < threshold)
