@@ -208,7 +208,7 @@ def _span_rows(spans: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({n: spans[n] for n in SPAN.names})
 
 
-def repeated_spans(docs: DataFrame, bucket_docs: int = 4000, task_texts: int = 16_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, bucket_docs: int = 4000, task_texts: int = 6_000) -> DataFrame:
     """(``doc_id``, ``start``, ``end``) of bytes that a stretch of ``LENGTH`` bytes with an earlier copy covers.
 
     Spans may touch or overlap.  ``docs`` has ``doc_id``, not null, and ``text``.
