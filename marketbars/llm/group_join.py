@@ -13,39 +13,42 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import id_and_text, saved, table
 from marketbars.llm.components import connected
 
-REMEMBERED_WORDS = 500_000
 #: Members of a group, and documents compared with it, that one task holds.
 GROUP_SIZE = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+#: A random number per byte, equal for a letter's two cases, and the bytes that words are made of.
+_BYTES = np.random.default_rng(2).integers(0, 1 << 64, 256, np.uint64)
+_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
+_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
-_hashes = _WordHashes()
+def word_hashes(text: bytes) -> np.ndarray:
+    """A polynomial hash of each word between ASCII white space, whatever the case of A-Z."""
+    data = np.frombuffer(text, np.uint8)
+    inside = np.concatenate([[False], _IN_WORD[data], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    powers = np.multiply.accumulate(np.full(sizes.max(), _MIX))
+    return np.add.reduceat(_BYTES[data[place + np.repeat(starts, sizes)]] * powers[place], first)
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
-    """Sorted distinct hashes of every ``words`` words in a row, or of all words if there are fewer.
-
-    Words are split at ASCII white space, with A-Z lower-cased.
-    """
-    found = text.encode("utf-8", "surrogatepass").lower().split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    ids = np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
+    """Sorted distinct hashes of every ``words`` words in a row, or of all words if there are fewer."""
+    ids = word_hashes(text.encode("utf-8", "surrogatepass"))
+    if not len(ids):
+        return ids
     size = min(words, len(ids))
     out = np.full(len(ids) - size + 1, size, np.uint64)
     for k in range(size):
@@ -102,6 +105,28 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(sign, "doc_id long, n_shingles long, digest binary, rare array<long>")
 
 
+def least_shared(a: str, b: str, percent: int) -> str:
+    """How many of their rarest shingles two linked documents of these set sizes share at least.
+
+    They have ``percent / (100 + percent)`` of both sizes' sum in common, of which
+    no more lies outside the rarest ones than the larger document has there.
+    """
+    return f"greatest(1, ceil({percent} * ({a} + {b}) / {100 + percent}) - ceil({percent} * greatest({a}, {b}) / 100) + 1)"
+
+
+def shingle_sets(docs: DataFrame, members: DataFrame, queries: DataFrame, words: int) -> DataFrame:
+    """The sets of the documents named in ``members`` or ``queries``."""
+    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
+
+    def encode(batches):
+        for batch in batches:
+            yield table({"doc_id": batch.column(0), "shingles": [shingle_set(t, words).tobytes() for t in batch.column(1).to_pylist()]}, schema)
+
+    named = members.select("doc_id").unionByName(queries.select("doc_id")).distinct()
+    rows = id_and_text(docs).join(named, "doc_id").dropDuplicates(["doc_id"])
+    return saved(rows.mapInArrow(encode, "doc_id long, shingles binary"), "shingle_sets")
+
+
 def open_groups(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between queries and members of the same ``group``.
 
@@ -152,33 +177,33 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     classes = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = signed.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     tokens = firsts.select("doc_id", F.col("n_shingles").alias("n"), F.explode("rare").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("group"), F.min_by("n", "doc_id").alias("group_n"), F.count("doc_id").alias("holders")).where("holders > 1")
-    matrix = saved(tokens.join(shared.drop("holders"), "token"), "shared_tokens")
-
-    fits = lambda a, b: F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
-    near = saved(matrix.where("doc_id <> group").where(fits("n", "group_n")).select("group", "doc_id").distinct(), "near_first")
-    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
-
-    def encode(batches):
-        for batch in batches:
-            yield table({"doc_id": batch.column(0), "shingles": [shingle_set(t, words).tobytes() for t in batch.column(1).to_pylist()]}, schema)
-
-    involved = matrix.select("doc_id").distinct()
-    sets = saved(id_and_text(docs).join(involved, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(encode, "doc_id long, shingles binary"), "shingle_sets")
-    links = saved(open_groups(near.select("group", F.col("group").alias("doc_id")).distinct(), near, sets, percent), "links")
-
-    found = connected(links)
-    grouped = matrix.select("token", "doc_id", "n").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
+    shared = tokens.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("n").alias("holders")).where("holders > 1")
+    matrix = saved(tokens.join(shared.select("token", "first"), "token"), "shared_tokens")
+
+    # first each document with the first holder of its shingles: this links most copies
+    near = matrix.where("doc_id <> first.doc_id").groupBy(F.col("first.doc_id").alias("group"), "doc_id").agg(
+        F.count("n").alias("shared"), F.first("n").alias("n"), F.first("first.n").alias("other"))
+    near = saved(near.where(f"shared >= {least_shared('n', 'other', percent)}").select("group", "doc_id"), "near_first")
+    heads = near.select("group", F.col("group").alias("doc_id")).distinct()
+    links = saved(open_groups(heads, near, shingle_sets(docs, heads, near, words), percent), "links")
+
+    # then each document with the groups of linked ones that it may still belong to
+    found = connected(links).withColumnRenamed("node", "doc_id")
+    grouped = matrix.select("token", "doc_id", "n").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    rest = saved(grouped.join(apart, "token"), "apart")
-    sizes = rest.select("component", "doc_id").distinct().groupBy("component").agg(F.ceil(F.count("doc_id") / GROUP_SIZE).alias("parts"))
-    rest = rest.join(sizes, "component").withColumn("group", F.xxhash64("component", F.pmod(F.xxhash64("doc_id"), "parts")))
-    held = rest.groupBy("token", "group", F.col("component").alias("of")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    asked = rest.select("token", "doc_id", "component", "n").join(held, "token").where("component > of").where(
-        f"100 * n >= {percent} * least AND 100 * most >= {percent} * n").select("group", "doc_id").distinct()
-    asked = saved(asked, "asked_groups")
-    more = open_groups(rest.select("group", "doc_id").distinct(), asked, sets, percent)
+    rest = grouped.join(apart, "token")
+    sizes = rest.groupBy("component").agg(F.ceil(F.approx_count_distinct("doc_id") / GROUP_SIZE).alias("parts"))
+    rest = saved(rest.join(sizes, "component").withColumn("group", F.xxhash64("component", F.pmod(F.xxhash64("doc_id"), "parts"))), "apart")
+    members = saved(rest.select("group", "component", "doc_id", "n").distinct(), "groups")
+    range_ = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    held = rest.select("token", "group", F.col("component").alias("of")).distinct()
+    asked = rest.select("token", "doc_id", "component", "n").join(held, "token").where("component > of").groupBy("doc_id", "n", "group").agg(F.count("token").alias("shared"))
+    within = asked.join(range_, "group").withColumns({
+        "least": F.expr(f"greatest(least, ceil({percent} * n / 100))"), "most": F.expr(f"least(most, floor(100 * n / {percent}))")}).where("least <= most")
+    needed = f"least({least_shared('n', 'least', percent)}, {least_shared('n', 'most', percent)})"
+    asked = saved(within.where(f"shared >= {needed}").select("group", "doc_id"), "asked_groups")
+    opened = members.select("group", "doc_id").join(asked.select("group").distinct(), "group")
+    more = open_groups(opened, asked, shingle_sets(docs, opened, asked, words), percent)
     found = connected(links.unionByName(more)).select(F.col("node").alias("first_id"), "component")
 
     named = classes.join(found, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
