@@ -114,54 +114,48 @@ def least_shared(a: str, b: str, percent: int) -> str:
     return f"greatest(1, ceil({percent} * ({a} + {b}) / {100 + percent}) - ceil({percent} * greatest({a}, {b}) / 100) + 1)"
 
 
-def shingle_sets(docs: DataFrame, members: DataFrame, queries: DataFrame, words: int) -> DataFrame:
-    """The sets of the documents named in ``members`` or ``queries``."""
-    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
-
-    def encode(batches):
-        for batch in batches:
-            yield table({"doc_id": batch.column(0), "shingles": [shingle_set(t, words).tobytes() for t in batch.column(1).to_pylist()]}, schema)
-
-    named = members.select("doc_id").unionByName(queries.select("doc_id")).distinct()
-    rows = id_and_text(docs).join(named, "doc_id").dropDuplicates(["doc_id"])
-    return saved(rows.mapInArrow(encode, "doc_id long, shingles binary"), "shingle_sets")
-
-
-def open_groups(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between queries and members of the same ``group``.
+def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, words: int, percent: int) -> list[tuple[int, int]]:
+    """One link of each asking document with another member of the group, if it has any."""
+    held = [(i, shingle_set(t, words)) for i, t, a in zip(ids, texts, asks) if not a]
+    if not held:
+        return []
+    members, sizes = np.array([i for i, _ in held]), np.array([len(s) for _, s in held])
+    every = np.concatenate([s for _, s in held])
+    order = np.argsort(every, kind="stable")
+    every, owner = every[order], np.repeat(np.arange(len(held)), sizes)[order]
+    union, links = np.unique(every), []
+    for doc_id, text in ((i, t) for i, t, a in zip(ids, texts, asks) if a):
+        query = shingle_set(text, words)
+        inside = query[union[np.searchsorted(union, query).clip(max=len(union) - 1)] == query]
+        if 100 * len(inside) < percent * len(query):
+            continue  # even all members together hold too little of it
+        starts, ends = np.searchsorted(every, inside), np.searchsorted(every, inside, "right")
+        lengths = ends - starts
+        at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+        shared = np.bincount(owner[at], minlength=len(members))
+        hits = np.flatnonzero(linked(sizes, len(query), shared, percent) & (members != doc_id))
+        if len(hits):
+            links.append((int(doc_id), int(members[hits[0]])))
+    return links
+
+
+def open_groups(members: DataFrame, queries: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between ``queries`` and ``members`` of the same ``group``.
 
     One link per query and group is enough, as a group's members are linked with
     each other.  A group with many queries is dealt to several tasks.
     """
     parts = queries.groupBy("group").agg(F.ceil(F.count("doc_id") / GROUP_SIZE).alias("parts"))
-    asked = queries.join(parts, "group").select("group", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id")
-    held = members.join(parts, "group").select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "doc_id")
-
-    def compare(own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        held_sets = [np.frombuffer(s, np.uint64) for s in own["shingles"]]
-        ids, links = own["doc_id"].to_numpy(), []
-        every = np.concatenate(held_sets) if held_sets else np.zeros(0, np.uint64)
-        order = np.argsort(every, kind="stable")
-        every, owner = every[order], np.repeat(np.arange(len(held_sets)), list(map(len, held_sets)))[order]
-        union, sizes = np.unique(every), np.array(list(map(len, held_sets)))
-        for doc_id, data in zip(asking["doc_id"], asking["shingles"]):
-            query = np.frombuffer(data, np.uint64)
-            if not len(union):
-                break
-            inside = query[union[np.searchsorted(union, query).clip(max=len(union) - 1)] == query]
-            if 100 * len(inside) < percent * len(query):
-                continue  # even all members together hold too little of it
-            starts, ends = np.searchsorted(every, inside), np.searchsorted(every, inside, "right")
-            lengths = ends - starts
-            at = np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-            shared = np.bincount(owner[at], minlength=len(ids))
-            hits = np.flatnonzero(linked(sizes, len(query), shared, percent) & (ids != doc_id))
-            if len(hits):
-                links.append((doc_id, ids[hits[0]]))
+    asking = queries.join(parts, "group").select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(True).alias("asks"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    held = members.join(parts, "group").select("doc_id", "group", every_part, F.lit(False).alias("asks"))
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        links = group_links(part["doc_id"].to_numpy(), part["text"].tolist(), part["asks"].to_numpy(), words, percent)
         return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
-    with_sets = lambda df: df.join(sets, "doc_id").toDF("doc_id", "group", "part", "shingles").groupBy("group", "part")
-    return with_sets(held).cogroup(with_sets(asked)).applyInPandas(compare, "a long, b long")
+    texts = id_and_text(docs).join(asking.unionByName(held), "doc_id")
+    return texts.groupBy("group", "part").applyInPandas(compare, "a long, b long")
 
 
 def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,12 +174,13 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     shared = tokens.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("n").alias("holders")).where("holders > 1")
     matrix = saved(tokens.join(shared.select("token", "first"), "token"), "shared_tokens")
 
-    # first each document with the first holder of its shingles: this links most copies
+    # first each document with the first holder of most of its shingles: this links most copies
     near = matrix.where("doc_id <> first.doc_id").groupBy(F.col("first.doc_id").alias("group"), "doc_id").agg(
         F.count("n").alias("shared"), F.first("n").alias("n"), F.first("first.n").alias("other"))
-    near = saved(near.where(f"shared >= {least_shared('n', 'other', percent)}").select("group", "doc_id"), "near_first")
+    near = near.where(f"shared >= {least_shared('n', 'other', percent)}").groupBy("doc_id").agg(F.max_by("group", F.struct("shared", "group")).alias("group"))
+    near = saved(near.select("group", "doc_id"), "near_first")
     heads = near.select("group", F.col("group").alias("doc_id")).distinct()
-    links = saved(open_groups(heads, near, shingle_sets(docs, heads, near, words), percent), "links")
+    links = saved(open_groups(heads, near, docs, words, percent), "links")
 
     # then each document with the groups of linked ones that it may still belong to
     found = connected(links).withColumnRenamed("node", "doc_id")
@@ -203,7 +198,7 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     needed = f"least({least_shared('n', 'least', percent)}, {least_shared('n', 'most', percent)})"
     asked = saved(within.where(f"shared >= {needed}").select("group", "doc_id"), "asked_groups")
     opened = members.select("group", "doc_id").join(asked.select("group").distinct(), "group")
-    more = open_groups(opened, asked, shingle_sets(docs, opened, asked, words), percent)
+    more = open_groups(opened, asked, docs, words, percent)
     found = connected(links.unionByName(more)).select(F.col("node").alias("first_id"), "component")
 
     named = classes.join(found, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
