@@ -69,7 +69,7 @@ def rare_first(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     return ordered[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
 
 
-def common_shingles(docs: DataFrame, words: int, share: float = 0.0005) -> np.ndarray:
+def common_shingles(docs: DataFrame, words: int, share: float = 0.0002) -> np.ndarray:
     """Shingles seen in at least ``share`` of all documents, sorted.
 
     There are at most (mean shingles a document) / ``share`` of them.  Tasks report
@@ -81,7 +81,7 @@ def common_shingles(docs: DataFrame, words: int, share: float = 0.0005) -> np.nd
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
             seen, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            keep = times > 2
+            keep = times > 1
             yield pa.RecordBatch.from_arrays([pa.array(seen[keep].view(np.int64)), pa.array(times[keep])], ["shingle", "times"])
 
     least = max(50, share * docs.count())
@@ -150,12 +150,17 @@ def open_groups(members: DataFrame, queries: DataFrame, docs: DataFrame, words:
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     held = members.join(parts, "group").select("doc_id", "group", every_part, F.lit(False).alias("asks"))
 
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        links = group_links(part["doc_id"].to_numpy(), part["text"].tolist(), part["asks"].to_numpy(), words, percent)
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        task = task.sort_values(["group", "part"], kind="stable")
+        ids, texts, asks = task["doc_id"].to_numpy(), task["text"].tolist(), task["asks"].to_numpy()
+        cuts = np.flatnonzero((np.diff(task["group"]) != 0) | (np.diff(task["part"]) != 0)) + 1
+        links = [x for a, b in zip([0, *cuts], [*cuts, len(ids)]) for x in group_links(ids[a:b], texts[a:b], asks[a:b], words, percent)]
         return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
+    # most groups are small, so several share a task
+    tasks = max(1, 2 * queries.count() // GROUP_SIZE)
     texts = id_and_text(docs).join(asking.unionByName(held), "doc_id")
-    return texts.groupBy("group", "part").applyInPandas(compare, "a long, b long")
+    return texts.groupBy(F.pmod(F.xxhash64("group", "part"), F.lit(tasks)).alias("task")).applyInPandas(compare, "a long, b long")
 
 
 def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -191,9 +196,11 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     rest = saved(rest.join(sizes, "component").withColumn("group", F.xxhash64("component", F.pmod(F.xxhash64("doc_id"), "parts"))), "apart")
     members = saved(rest.select("group", "component", "doc_id", "n").distinct(), "groups")
     range_ = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    held = rest.select("token", "group", F.col("component").alias("of")).distinct()
-    asked = rest.select("token", "doc_id", "component", "n").join(held, "token").where("component > of").groupBy("doc_id", "n", "group").agg(F.count("token").alias("shared"))
-    within = asked.join(range_, "group").withColumns({
+    held = rest.select("token", "group", F.col("component").alias("of")).distinct().join(range_, "group")
+    fits = f"component > of AND 100 * most >= {percent} * n AND 100 * n >= {percent} * least"
+    asked = rest.select("token", "doc_id", "component", "n").join(held, "token").where(fits)
+    asked = asked.groupBy("doc_id", "n", "group").agg(F.count("token").alias("shared"), F.first("least").alias("least"), F.first("most").alias("most"))
+    within = asked.withColumns({
         "least": F.expr(f"greatest(least, ceil({percent} * n / 100))"), "most": F.expr(f"least(most, floor(100 * n / {percent}))")}).where("least <= most")
     needed = f"least({least_shared('n', 'least', percent)}, {least_shared('n', 'most', percent)})"
     asked = saved(within.where(f"shared >= {needed}").select("group", "doc_id"), "asked_groups")
