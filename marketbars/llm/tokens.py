@@ -11,18 +11,38 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 1_000_000
 
 
+#: Byte-level BPE writes each byte as a visible character: itself, or the next free one from U+0100 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SYMBOLS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
+
 class _Words(dict):
-    """Ids of `` word`` as bytes, or None where the word can't stand alone."""
+    """Ids of words, each after ``lead``, as bytes; None where a word can't stand alone.
+
+    A mark that follows a letter or digit, and a line break between two visible
+    characters, always start a new piece, so such words are put together from
+    their parts.
+    """
 
-    def __init__(self, encode):
+    def __init__(self, encode, lead: str, bare: "_Words | None" = None):
         super().__init__()
-        self.encode = encode
+        self.line_break = encode("\n")
+        self.encode, self.lead, self.bare = encode, lead, self if bare is None else bare
 
     def __missing__(self, word: str):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        alone = bool(word) and word[0].isprintable() and word[-1].isprintable()
-        self[word] = ids = self.encode(" " + word) if alone else None
+        if not word or not (word[0].isprintable() and word[-1].isprintable()):
+            ids = None
+        elif "\n" in word:
+            first, rest = word.split("\n", 1)
+            parts = self[first] if first else None, self.bare[rest] if rest else None
+            return None if None in parts else parts[0] + self.line_break + parts[1]
+        elif len(word) > 1 and word[-1] in ".,!?;:|" and word[-2].isalnum() and word[-2].isascii() | word[-2].isalpha():
+            return self[word[:-1]] + self.bare[word[-1]]
+        else:
+            ids = self.encode(self.lead + word)
+        self[word] = ids
         return ids
 
 
@@ -38,11 +58,15 @@ class TokenEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary doesn't fit 16-bit ids")
-        self.words = _Words(self._whole)
+        self.bare = _Words(self._whole, "")
+        self.words = _Words(self._whole, " ", self.bare)
 
     def _whole(self, text: str) -> bytes:
+        if text.removeprefix(" ").isalpha():  # one piece, so the model alone will do
+            return array("H", [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(BYTE_SYMBOLS))]).tobytes()
         return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -50,7 +74,7 @@ class TokenEncoder:
         if not rest or not first or not first[-1].isprintable():
             return self._whole(text)
         try:
-            return self._whole(first) + b"".join(map(self.words.__getitem__, rest))
+            return self.bare[first] + b"".join(map(self.words.__getitem__, rest))
         except TypeError:  # a None: some space stands beside other white space
             return self._whole(text)
 
