@@ -4,6 +4,7 @@ from marketbars.functions.text import (
     digest_line,
     format_two_decimals,
     iso_date_literal,
+    json_object,
     month_index,
     normalize_symbol,
     parse_decimal,

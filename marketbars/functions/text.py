@@ -118,3 +118,16 @@ def iso_date_literal(value) -> str:
     if isinstance(value, _dt.datetime) or not isinstance(value, _dt.date):
         raise TypeError(f"expected a date, got {type(value).__name__}")
     return value.isoformat()
+
+
+def json_object(text, schema: str) -> Column:
+    """``text`` parsed as ``schema`` (a STRUCT) if it is exactly one JSON object, else NULL.
+
+    Spark's parser stops after the first value and accepts single quotes; as
+    the only element of an array, and as a member of an object, a text with
+    anything more or anything else doesn't parse.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<{schema}>", {"allowSingleQuotes": "false"})
+    whole = F.json_object_keys(text).isNotNull() & F.json_object_keys(F.concat(F.lit('{"p":'), text, F.lit("}"))).isNotNull()
+    return F.transform(F.array(rows), lambda r: F.when(whole & (F.size(r) == 1), r[0]))[0]

@@ -18,13 +18,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.functions import parse_iso_date
+from marketbars.functions import iso_date_literal, parse_iso_date
 from marketbars.operators import digest, fetches, quality, runs, series, tickers
 from marketbars.plans import daily
-from marketbars.plans.storage import SnapshotTable, save_side_output, stage, staged_nonempty
+from marketbars.plans.storage import SnapshotTable, save_side_output, stage, staged_nonempty, work_database
+from marketbars.session import unique_name
 from marketbars.sources import payloads as replies
 from marketbars.sources import warehouse
-from marketbars.sources.tables import PAYLOADS, RUN_REQUESTS, SNAPSHOT_ROWS, TICKERS, read_table, spread
+from marketbars.sources.tables import PAYLOADS, RUN_REQUESTS, SNAPSHOT_ROWS, TICKERS, read_table
 
 log = logging.getLogger("marketbars")
 
@@ -36,7 +37,7 @@ BACKFILL_DAYS = 7
 
 
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replies.spread(read_table(spark, tables_dir, PAYLOADS))
+    return read_table(spark, tables_dir, PAYLOADS)
 
 
 def _classified(spark, tables_dir) -> DataFrame:
@@ -44,7 +45,7 @@ def _classified(spark, tables_dir) -> DataFrame:
 
 
 def _text_rows(spark, tables_dir) -> DataFrame:
-    return spread(read_table(spark, tables_dir, SNAPSHOT_ROWS))
+    return read_table(spark, tables_dir, SNAPSHOT_ROWS)
 
 
 def _typed(spark, tables_dir) -> DataFrame:
@@ -281,14 +282,13 @@ def daily_market_report(spark, tables_dir, run_id=None, table: SnapshotTable | N
 def _default_run(spark, tables_dir, resolved: DataFrame):
     """The last-started valid run whose date has an ok reply.
 
-    Runs are tried newest first, a few at a time; replies are parsed only
-    for the dates of the runs being tried.
+    Only the newest run of each date matters, so there is at most one
+    candidate per calendar day.  They are tried newest first, a few at a time,
+    and replies are parsed only for the dates being tried.
     """
-    candidates = (
-        resolved.where(F.col("source") != runs.INVALID)
-        .orderBy(F.desc("started_at"), F.desc("run_id"))
-        .select("run_id", "process_date").limit(200).collect()
-    )
+    last = F.max(F.struct("started_at", "run_id"))
+    newest = resolved.where(F.col("source") != runs.INVALID).groupBy("process_date").agg(last.alias("last")).collect()
+    candidates = sorted(newest, key=lambda r: (r.last.started_at, r.last.run_id), reverse=True)
     pays = read_table(spark, tables_dir, PAYLOADS)
     for start in range(0, len(candidates), 10):
         batch = candidates[start:start + 10]
@@ -300,7 +300,7 @@ def _default_run(spark, tables_dir, resolved: DataFrame):
         }
         for r in batch:
             if r.process_date in ok:
-                return r.run_id
+                return r.last.run_id
     raise ValueError("no valid run has replies to load")
 
 
@@ -375,9 +375,10 @@ def latest_values_report(spark, tables_dir) -> DataFrame:
 
 
 def latest_values_digest(spark, tables_dir) -> DataFrame:
-    """One digest sentence per latest-values row."""
-    report = series.latest_values_report(_text_rows(spark, tables_dir))
-    return digest.digest_lines(report).select("symbol", "line")
+    """One digest sentence per latest-values row; the message body is kept in a table."""
+    lines = digest.digest_lines(series.latest_values_report(_text_rows(spark, tables_dir))).select("symbol", "line")
+    log.info("digest body: %s", save_side_output(digest.body_text(lines), "latest_values_body"))
+    return lines
 
 
 def latest_per_snapshot(spark, tables_dir) -> DataFrame:
@@ -425,7 +426,9 @@ def snapshot_diff(spark, tables_dir, date_a=None, date_b=None) -> DataFrame:
     if date_a is None or date_b is None:
         newest = latest_stored_dates(spark, tables_dir, 2)
         date_b, date_a = newest[0], newest[-1]
-    return series.snapshot_diff(_typed(spark, tables_dir), date_a, date_b)
+    stored = [iso_date_literal(date_a), iso_date_literal(date_b)]
+    rows = _text_rows(spark, tables_dir).where(F.col("process_date").isin(stored))  # reaches the scan
+    return series.snapshot_diff(warehouse.typed_scan(rows), date_a, date_b)
 
 
 def snapshot_reconciliation(spark, tables_dir, process_date=None) -> DataFrame:
@@ -466,7 +469,12 @@ def snapshot_dedup(spark, tables_dir, table: SnapshotTable | None = None) -> Dat
     """The stored text table after dropping exact repeated rows; in place on
     ``table`` when given, else on a working copy."""
     table = table or _working_copy(spark, tables_dir)
-    table.overwrite_all(table.read().distinct())
+    repeated = table.read().groupBy(*table.columns).count().where("count > 1").select("process_date").distinct()
+    dates = repeated.collect()  # at most one row per stored date
+    if dates:
+        held = F.col("process_date").isin([r[0] for r in dates if r[0] is not None])
+        held = F.coalesce(held, F.lit(any(r[0] is None for r in dates)))
+        table.overwrite_dates(stage(table.read().where(held).distinct()))
     return table.read()
 
 
@@ -484,12 +492,14 @@ def _reply_stream(spark, tables_dir, max_files_per_trigger=None):
 def snapshot_stream_load(spark, tables_dir, checkpoint: str | None = None, table: SnapshotTable | None = None) -> DataFrame:
     """Run the incremental load over the landed replies until caught up;
     returns the snapshot table it keeps."""
-    from marketbars.streaming.common import checkpoint_location, run_available
+    from marketbars.streaming.common import checkpoint_location, kept_beside, run_available
     from marketbars.streaming.snapshot_stream import SnapshotStream
 
-    table = table or SnapshotTable.fresh(spark, "snapshots", "typed")
-    stream = SnapshotStream(spark, table)
-    run_available(stream.start(_reply_stream(spark, tables_dir), checkpoint or checkpoint_location(spark)))
+    checkpoint = checkpoint or checkpoint_location(spark)
+    if table is None:  # stands beside the checkpoint, like the stream's own tables
+        name = f"{work_database(spark)}.{unique_name('snapshots')}"
+        table = SnapshotTable(spark, name, "typed", kept_beside(checkpoint, "snapshots")).ensure()
+    run_available(SnapshotStream(spark, table, checkpoint).start(_reply_stream(spark, tables_dir)))
     return table.read().select(
         "process_date", "symbol", "date_from", "open", "high", "low", "close", "volume", "monthly_variation"
     )
@@ -500,8 +510,8 @@ def fetch_status_stream(spark, tables_dir, checkpoint: str | None = None) -> Dat
     from marketbars.streaming.common import checkpoint_location, run_available
     from marketbars.streaming.fetch_monitor import FetchMonitor
 
-    monitor = FetchMonitor(spark)
-    run_available(monitor.start(_reply_stream(spark, tables_dir), checkpoint or checkpoint_location(spark)))
+    monitor = FetchMonitor(spark, checkpoint or checkpoint_location(spark))
+    run_available(monitor.start(_reply_stream(spark, tables_dir)))
     return monitor.result()
 
 
@@ -510,13 +520,8 @@ def latest_close_stream(spark, tables_dir, checkpoint: str | None = None) -> Dat
     from marketbars.streaming.common import checkpoint_location, run_available
     from marketbars.streaming.latest_close import LatestCloseStream
 
-    stream = LatestCloseStream(spark)
-    query = stream.start(
-        _reply_stream(spark, tables_dir),
-        checkpoint or checkpoint_location(spark),
-        parse_partitions=spark.sparkContext.defaultParallelism,
-    )
-    run_available(query)
+    stream = LatestCloseStream(spark, checkpoint or checkpoint_location(spark))
+    run_available(stream.start(_reply_stream(spark, tables_dir)))
     return stream.result()
 
 

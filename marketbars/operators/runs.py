@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import parse_iso_date, strip_ws, utc_date
+from marketbars.functions import json_object, parse_iso_date, strip_ws, utc_date
 
 DEFAULT = "default"
 OVERRIDE = "override"
@@ -20,15 +20,14 @@ def resolve_process_dates(runs: DataFrame) -> DataFrame:
     not a string holding a YYYY-MM-DD date, makes the run invalid.
     """
     conf = F.col("conf")
-    keys = F.json_object_keys(conf)
+    parsed = json_object(conf, "STRUCT<process_date: STRING>")
     member = F.from_json(conf, "STRUCT<process_date: VARIANT>").getField("process_date")
     text = F.when(F.schema_of_variant(member) == "STRING", F.variant_get(member, "$", "string"))
     given = parse_iso_date(strip_ws(text))
     source = (
         F.when(conf.isNull(), F.lit(DEFAULT))
-        .when(keys.isNull(), F.lit(INVALID))
-        .when(~F.array_contains(keys, "process_date"), F.lit(DEFAULT))
-        .when(member.isNull() | F.is_variant_null(member), F.lit(DEFAULT))
+        .when(parsed.isNull(), F.lit(INVALID))
+        .when(parsed["process_date"].isNull(), F.lit(DEFAULT))
         .when(given.isNull(), F.lit(INVALID))
         .otherwise(F.lit(OVERRIDE))
     )

@@ -39,26 +39,14 @@ def latest_values_report(text_rows: DataFrame) -> DataFrame:
 def latest_per_snapshot(typed: DataFrame) -> DataFrame:
     """Per (process_date, symbol), the distinct rows at its greatest bar date.
 
-    Repeated loads are exact copies, so the distinct step comes first and
-    collapses them map-side; the window then sees at most one row per stored
-    version of each bar, and ``rank() = 1`` adds a partial group limit
-    before its shuffle.
+    The greatest date is a partial aggregate, so only the newest bars reach the
+    distinct step, never the whole history.
     """
-    distinct = typed.select(
-        "process_date", "symbol", "date_from", "close", "monthly_variation"
-    ).distinct()
-    w = Window.partitionBy("process_date", "symbol").orderBy(F.desc("date_from"))
-    return (
-        distinct.withColumn("_r", F.rank().over(w))
-        .where(F.col("_r") == 1)
-        .select(
-            "process_date",
-            "symbol",
-            F.col("date_from").alias("last_date_from"),
-            F.col("close").alias("last_close"),
-            F.col("monthly_variation").alias("last_monthly_variation"),
-        )
-    )
+    rows = typed.select("process_date", "symbol", "date_from", "close", "monthly_variation")
+    last = rows.groupBy("process_date", "symbol").agg(F.max("date_from").alias("date_from"))
+    return rows.join(last, ["process_date", "symbol", "date_from"], "left_semi").distinct().select(
+        "process_date", "symbol", F.col("date_from").alias("last_date_from"), F.col("close").alias("last_close"),
+        F.col("monthly_variation").alias("last_monthly_variation"))
 
 
 def month_gaps(typed_one_date: DataFrame) -> DataFrame:
@@ -103,8 +91,8 @@ def bar_revisions(typed: DataFrame) -> DataFrame:
     return (
         versions.groupBy("symbol", "date_from")
         .agg(
-            F.count_distinct("process_date").alias("n_process_dates"),
-            F.count_distinct("close").alias("n_versions"),
+            F.size(F.collect_set("process_date")).cast("bigint").alias("n_process_dates"),
+            F.size(F.collect_set("close")).cast("bigint").alias("n_versions"),
             F.min("close").alias("min_close"),
             F.max("close").alias("max_close"),
         )

@@ -15,13 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import iso_date_literal, utc_date
+from marketbars.functions import iso_date_literal, parse_iso_date, utc_date
 from marketbars.operators.digest import bodies, digest_lines
 from marketbars.operators.quality import duplicate_audit
 from marketbars.operators.series import latest_per_snapshot
-from marketbars.plans.storage import SnapshotTable, stage, staged_nonempty
+from marketbars.plans.storage import SnapshotTable, stage
 from marketbars.sources.payloads import BAR_FIELDS, OK, classify_replies, newest_ok_reply, reply_quarantine
-from marketbars.sources.warehouse import TYPED_COLUMNS, text_rows
+from marketbars.sources.warehouse import TYPED_COLUMNS, text_rows, typed_scan
 
 SNAPSHOT_KEY = ["process_date", "symbol"]
 
@@ -106,7 +106,7 @@ def rebuild_all(payloads: DataFrame, staged: bool = False) -> tuple[DataFrame, D
 
 def backfill(table: SnapshotTable, payloads: DataFrame, first, last) -> DataFrame:
     """Rebuild the dates in [first, last] that have an ok reply, overwriting
-    only their partitions; returns the staged rows written."""
+    only their partitions; returns the staged rows written, none if no date has one."""
     a, b = _date(first), _date(last)
     if a > b:
         raise ValueError("the first date is after the last")
@@ -114,8 +114,9 @@ def backfill(table: SnapshotTable, payloads: DataFrame, first, last) -> DataFram
     rows, _ = rebuild_all(in_range)
     if table.layout == "text":
         rows = text_rows(rows)
-    staged = staged_nonempty(rows, f"backfill {a}..{b}")
-    table.overwrite_dates(staged)
+    staged = stage(rows)
+    if not staged.isEmpty():
+        table.overwrite_dates(staged)
     return staged
 
 
@@ -145,19 +146,22 @@ def report_body(lines: DataFrame) -> DataFrame:
     return bodies(lines.select("symbol", "line")).select("body", "n_lines")
 
 
-def sync_typed_copy(text_rows: DataFrame, typed: SnapshotTable, refresh=()) -> list:
-    """Bring a typed, date-partitioned copy of the warehouse text table up to
-    date: convert the stored dates the copy lacks (and any dates listed in
-    ``refresh``), overwriting only those partitions.  Returns the dates
-    written.  Rows the typed scan rejects are not copied."""
-    from marketbars.functions import parse_iso_date
-    from marketbars.sources.warehouse import typed_scan
+def _contents(rows: DataFrame) -> dict:
+    """Per process date, a count and a checksum of its rows in any order."""
+    checksum = F.sum(F.xxhash64(*TYPED_COLUMNS).cast("decimal(38,0)"))
+    return {r[0]: (r[1], r[2]) for r in rows.groupBy("process_date").agg(F.count(F.lit(1)), checksum).collect()}
 
-    # Dates holding at least one row the typed scan keeps.
-    stored = {r[0] for r in typed_scan(text_rows).select("process_date").distinct().collect()}
-    have = {_date(v) for v in typed.partition_values() if v}
-    todo = sorted((stored - have) | {_date(d) for d in refresh})
+
+def sync_typed_copy(text_rows: DataFrame, typed: SnapshotTable) -> list:
+    """Bring a typed, date-partitioned copy of the warehouse text table in step.
+
+    Dates whose rows differ are converted again, dates that are gone are dropped
+    and all others stay as they are.  Returns the dates written.  Rows the typed
+    scan rejects are not copied.
+    """
+    stored, have = _contents(typed_scan(text_rows)), _contents(typed.read())
+    todo = sorted(d for d, rows in stored.items() if have.get(d) != rows)
     if todo:
-        rows = typed_scan(text_rows.where(parse_iso_date("process_date").isin(todo)))
-        typed.overwrite_dates(rows)
+        typed.overwrite_dates(typed_scan(text_rows.where(parse_iso_date("process_date").isin(todo))))
+    typed.drop_partition_values([d.isoformat() for d in have if d not in stored])
     return todo

@@ -8,7 +8,8 @@ itself removes the files of a dropped or overwritten partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions import iso_date_literal
@@ -45,14 +46,23 @@ def staged_nonempty(df: DataFrame, what: str) -> DataFrame:
 
 
 class SnapshotTable:
-    """A snapshot table in the typed or in the text layout."""
+    """A snapshot table in the typed or in the text layout.
 
-    def __init__(self, spark: SparkSession, name: str, layout: str = "typed"):
+    The typed layout is partitioned by its process date.  The text layout keeps
+    that column as data, since a partition value can't tell an empty text from
+    NULL, and is partitioned by ``date_key``: "d" and the text, or NULL.  With a
+    ``location`` the table's files stand there and are found again by a later
+    session.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, layout: str = "typed", location: str | None = None):
         if layout not in ("typed", "text"):
             raise ValueError("layout is 'typed' or 'text'")
         self.spark = spark
         self.name = name
         self.layout = layout
+        self.location = location
+        self.partition = "process_date" if layout == "typed" else "date_key"
         self.columns = TYPED_COLUMNS if layout == "typed" else TEXT_COLUMNS
         self.schema = TYPED_SCHEMA if layout == "typed" else TEXT_SCHEMA
 
@@ -65,12 +75,15 @@ class SnapshotTable:
 
     def ensure(self) -> "SnapshotTable":
         """Create the table if it is missing."""
+        key = "" if self.layout == "typed" else ", date_key STRING"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}{key}) "
             # Overwrites replace only the partitions they write.
             "USING parquet OPTIONS ('partitionOverwriteMode' 'dynamic') "
-            "PARTITIONED BY (process_date)"
+            f"PARTITIONED BY ({self.partition})" + (f" LOCATION '{self.location}'" if self.location else "")
         )
+        if self.location and stored_rows(self.spark, self.location, self.schema) is not None:
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return self
 
     def read(self) -> DataFrame:
@@ -78,15 +91,22 @@ class SnapshotTable:
 
     def read_date(self, process_date) -> DataFrame:
         value = iso_date_literal(process_date)
-        lit = F.lit(value).cast("date") if self.layout == "typed" else F.lit(value)
-        return self.read().where(F.col("process_date") == lit)
+        key = F.lit(value).cast("date") if self.layout == "typed" else F.lit(f"d{value}")
+        return self.spark.table(self.name).where(F.col(self.partition) == key).select(*self.columns)
+
+    def _key(self) -> Column:
+        return F.col("process_date") if self.layout == "typed" else F.concat(F.lit("d"), "process_date").alias("date_key")
 
     def _ordered(self, df: DataFrame) -> DataFrame:
-        # Insert by name: the table's own column order, partition last.  The
-        # rebalance hint clusters rows by date so each date is written as few
-        # files, while adaptive execution splits a large date over many tasks.
-        data = [c for c in self.columns if c != "process_date"]
-        return df.select(*data, "process_date").hint("rebalance", "process_date")
+        # The table's own column order, partition last.  The rebalance hint
+        # clusters rows by date so each date is written as few files, while
+        # adaptive execution splits a large date over many tasks; sorted files
+        # let reads of one symbol or a range of bar dates skip row groups.
+        rows = df.select(*self._data(), self._key()).hint("rebalance", self.partition)
+        return rows.sortWithinPartitions(self.partition, "symbol", "date_from")
+
+    def _data(self) -> list[str]:
+        return [c for c in self.columns if c != self.partition]
 
     def append(self, df: DataFrame) -> None:
         self._ordered(df).write.insertInto(self.name, overwrite=False)
@@ -104,12 +124,11 @@ class SnapshotTable:
         bad = staged.where(F.col("process_date").cast("string") != F.lit(value)).limit(1)
         if not bad.isEmpty():
             raise ValueError(f"rows for another process date in the load of {value}")
-        view = unique_name("load")
-        data = [c for c in self.columns if c != "process_date"]
-        staged.select(*data).createOrReplaceTempView(view)
+        view, data = unique_name("load"), self._data()
+        staged.select(*data).hint("rebalance").sortWithinPartitions("symbol", "date_from").createOrReplaceTempView(view)
         try:
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} PARTITION (process_date = '{value}') "
+                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({self.partition} = '{self._stored(value)}') "
                 f"SELECT {', '.join(data)} FROM {view}"
             )
         finally:
@@ -118,7 +137,11 @@ class SnapshotTable:
     def delete_date(self, process_date) -> None:
         """Drop one date's partition; other dates keep their rows."""
         value = iso_date_literal(process_date)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (process_date = '{value}')")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.partition} = '{self._stored(value)}')")
+
+    def _stored(self, value: str) -> str:
+        """The partition value of a process date."""
+        return value if self.layout == "typed" else f"d{value}"
 
     def partition_values(self) -> list[str | None]:
         """Stored process_date partition values (NULL as None)."""
@@ -126,15 +149,16 @@ class SnapshotTable:
         out = []
         for r in rows:
             value = r[0].split("=", 1)[1]
-            out.append(None if value == "__HIVE_DEFAULT_PARTITION__" else _unescape(value))
+            named = None if value == "__HIVE_DEFAULT_PARTITION__" else _unescape(value)
+            out.append(named if self.layout == "typed" or named is None else named[1:])
         return out
 
     def drop_partition_values(self, values: list[str | None]) -> None:
         """Drop partitions by stored value (None: the NULL partition)."""
         for value in values:
-            spec = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            spec = "__HIVE_DEFAULT_PARTITION__" if value is None else self._stored(value)
             spec = spec.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (process_date = '{spec}')")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.partition} = '{spec}')")
 
     def overwrite_all(self, df: DataFrame) -> None:
         """Replace the whole table's contents with a staged copy of ``df``:
@@ -151,37 +175,42 @@ def _unescape(value: str) -> str:
     return unquote(value)
 
 
-class PartitionedTable:
-    """A Parquet catalog table for stream bookkeeping, partitioned by the given
-    columns; an overwrite replaces only the partitions it writes, so rewriting
-    a micro-batch after a failure replaces that batch's own files."""
+def stored_rows(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet files in ``path``, or None if there is no such folder yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-    def __init__(self, spark: SparkSession, name: str, like: DataFrame, partition_by: list[str]):
-        self.spark = spark
-        self.name = name
-        self.partition_by = partition_by
-        self.columns = [c for c in like.columns if c not in partition_by] + partition_by
-        fields = {f.name: f.dataType.simpleString() for f in like.schema.fields}
-        ddl = ", ".join(f"`{c}` {fields[c]}" for c in self.columns)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
-            "OPTIONS ('partitionOverwriteMode' 'dynamic') "
-            f"PARTITIONED BY ({', '.join(partition_by)})"
-        )
+
+class PartitionedFolder:
+    """Parquet files for stream bookkeeping, in a folder that outlives the process.
+
+    An overwrite replaces only the partitions it writes, so rewriting a
+    micro-batch after a failure replaces that batch's own files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: list[str]):
+        self.spark, self.path, self.partition_by = spark, path, partition_by
+        self.schema = spark.createDataFrame([], schema).schema
 
     def overwrite(self, df: DataFrame) -> None:
-        df.select(*self.columns).write.insertInto(self.name, overwrite=True)
-        # A rerun batch replaces files of its own partitions; drop cached
-        # listings so the next read sees the new files.
-        self.spark.catalog.refreshTable(self.name)
+        """Write ``df``, each partition in few files."""
+        rows = df.select(*self.schema.fieldNames()).hint("rebalance", *self.partition_by)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """Everything written so far, also by earlier runs; no rows if there is nothing yet."""
+        rows = stored_rows(self.spark, self.path, self.schema)
+        return self.spark.createDataFrame([], self.schema) if rows is None else rows.select(*self.schema.fieldNames())
 
 
 def save_side_output(df: DataFrame, prefix: str) -> str:
-    """Write a side output (a quarantine, a list of failed symbols) as a new
-    table in the working database and return its name."""
-    name = f"{work_database(df.sparkSession)}.{unique_name(prefix)}"
-    df.write.saveAsTable(name)
+    """Write a side output (a quarantine, a list of failed symbols) to its table
+    in the working database, replacing what this application wrote there before."""
+    owner = "".join(c if c.isalnum() else "_" for c in df.sparkSession.sparkContext.applicationId)
+    name = f"{work_database(df.sparkSession)}.{prefix}_{owner}"
+    df.write.mode("overwrite").saveAsTable(name)
     return name

@@ -9,9 +9,9 @@ row, hence in one task.
 Parsing rules
 -------------
 * The series member is read as an order-preserving map of date key to an
-  order-preserving map of member name to ``VARIANT``; the variant keeps the
-  JSON type of each value, so nested objects, arrays and JSON nulls are seen
-  exactly.
+  order-preserving map of member name to value, as text exactly as sent.  Only
+  a reply with a value that looks like a nested object or array is parsed again
+  as ``VARIANT``, which tells such a value from a string.
 * A date key given twice keeps its later occurrence.
 * The five values of a bar are bound by position: open, high, low, close,
   volume, whatever their member names.
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import parse_decimal, parse_whole
+from marketbars.functions import json_object, parse_decimal, parse_whole
 
 SERIES_MEMBER = "Monthly Time Series"
 BAR_FIELDS = ("open", "high", "low", "close", "volume")
@@ -33,7 +33,8 @@ MALFORMED = "malformed"
 MISSING_SERIES = "missing_series"
 EMPTY = "empty"
 
-_SERIES_SCHEMA = f"STRUCT<`{SERIES_MEMBER}`: MAP<STRING, MAP<STRING, VARIANT>>>"
+_SERIES_SCHEMA = f"STRUCT<`{SERIES_MEMBER}`: MAP<STRING, MAP<STRING, STRING>>>"
+_KINDS_SCHEMA = f"STRUCT<`{SERIES_MEMBER}`: MAP<STRING, MAP<STRING, VARIANT>>>"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 REPLY_KEYS = ("fetch_id", "symbol", "process_date", "fetched_at")
@@ -66,15 +67,16 @@ def _let(value: Column, body) -> Column:
 
 def _parse(payload: Column) -> Column:
     """Parse one reply into a struct of validation facts and typed bars."""
-    series = F.from_json(payload, _SERIES_SCHEMA).getField(SERIES_MEMBER)
+    parsed = json_object(payload, _SERIES_SCHEMA)
 
-    def sorted_keys(s):
+    def sorted_keys(p):
+        s = p[SERIES_MEMBER]
         # (date key, -position), sorted: the first entry of each key is its
         # last occurrence in the text.
         order = F.array_sort(
             F.transform(F.map_keys(s), lambda k, i: F.struct(k.alias("k"), (-i).alias("n")))
         )
-        return F.struct(s.alias("series"), order.alias("order"), F.map_values(s).alias("vals"))
+        return F.struct(p.isNull().alias("broken"), s.alias("series"), order.alias("order"), F.map_values(s).alias("vals"))
 
     def latest_keys(a):
         win = F.filter(
@@ -88,27 +90,29 @@ def _parse(payload: Column) -> Column:
                 F.map_values(a["vals"][-x["n"]]).alias("vals"),
             ),
         )
-        return F.struct(a["series"].isNull().alias("series_null"), raw_bars.alias("raw_bars"))
+        return F.struct(a["broken"].alias("broken"), a["series"].isNull().alias("series_null"), raw_bars.alias("raw_bars"))
 
     def validate(b):
         well_formed = F.forall(
             b["raw_bars"],
-            lambda r: _valid_key(r["key"]) & (F.size(r["vals"]) == 5) & F.forall(r["vals"], _is_scalar),
+            lambda r: _valid_key(r["key"]) & F.coalesce((F.size(r["vals"]) == 5) & F.forall(r["vals"], lambda v: v.isNotNull()), F.lit(False)),
         )
+        nested = F.exists(b["raw_bars"], lambda r: F.exists(r["vals"], lambda v: v.startswith("{") | v.startswith("[")))
+        kinds = F.map_values(F.from_json(payload, _KINDS_SCHEMA).getField(SERIES_MEMBER))
+        scalar = F.forall(kinds, lambda m: F.forall(F.map_values(m), _is_scalar))
         typed = F.transform(
             b["raw_bars"],
-            lambda r: _typed_bar(
-                r["key"], F.transform(r["vals"], lambda v: F.variant_get(v, "$", "string"))
-            ),
+            lambda r: _typed_bar(r["key"], r["vals"]),
         )
         return F.struct(
             b["series_null"].alias("series_null"),
             F.size(b["raw_bars"]).alias("n"),
-            well_formed.alias("well_formed"),
+            F.when(well_formed & nested, F.coalesce(scalar, F.lit(False))).otherwise(well_formed).alias("well_formed"),
+            b["broken"].alias("broken"),
             typed.alias("typed"),
         )
 
-    return _let(_let(_let(series, sorted_keys), latest_keys), validate)
+    return _let(_let(_let(parsed, sorted_keys), latest_keys), validate)
 
 
 def classify_replies(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -124,7 +128,7 @@ def classify_replies(payloads: DataFrame, payload_col: str = "payload") -> DataF
     p = F.col("_p")
     status = (
         F.when(payload.isNull(), F.lit(REQUEST_ERROR))
-        .when(F.col("_keys").isNull(), F.lit(MALFORMED))
+        .when(F.col("_keys").isNull() | p["broken"], F.lit(MALFORMED))
         .when(~F.array_contains("_keys", SERIES_MEMBER), F.lit(MISSING_SERIES))
         .when(p["series_null"], F.lit(MALFORMED))
         .when(~p["well_formed"], F.lit(MALFORMED))
@@ -232,11 +236,3 @@ def newest_ok_reply(classified: DataFrame, by: list[str]) -> DataFrame:
     rest = [c for c in ok.columns if c not in by]
     pick = F.max_by(F.struct(*rest), F.struct("fetched_at", "fetch_id")).alias("_r")
     return ok.groupBy(*by).agg(pick).select(*by, "_r.*")
-
-
-def spread(replies: DataFrame) -> DataFrame:
-    """Spread replies over the cores when they arrive in few splits; parsing
-    dominates the cost of a reply (tens of kB each)."""
-    from marketbars.sources.tables import spread as spread_rows
-
-    return spread_rows(replies, "fetch_id")

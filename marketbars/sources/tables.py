@@ -14,17 +14,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Redistribute an input that arrives in fewer splits than the cluster has
-    cores (a small file of one row group reads as one task).  A large input
-    already has enough splits and is returned as it is, so this never adds a
-    shuffle at scale."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, *keys) if keys else df.repartition(want)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Lazily scan ``<tables_dir>/<name>.parquet``; filters and column
     selections applied later are pushed into the Parquet scan."""

@@ -22,6 +22,12 @@ def checkpoint_location(spark: SparkSession, name: str | None = None) -> str:
     return f"{root}/streams/{name or unique_name('stream')}"
 
 
+def kept_beside(checkpoint: str, name: str) -> str:
+    """The folder for a stream's own tables: it belongs to the checkpoint, so a
+    restart with the same checkpoint finds what earlier runs wrote."""
+    return f"{checkpoint.rstrip('/')}_tables/{name}"
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()

@@ -13,53 +13,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.plans.storage import PartitionedTable, work_database
-from marketbars.sources.payloads import spread, classify_replies
-from marketbars.session import unique_name
+from marketbars.plans.storage import PartitionedFolder
+from marketbars.sources.payloads import classify_replies
+from marketbars.streaming.common import kept_beside
+
+
+COUNTS = "status STRING, symbol STRING, replies BIGINT, process_date DATE, batch_id BIGINT"
+TOTALS = "process_date DATE, status STRING, replies BIGINT, symbols BIGINT"
 
 
 class FetchMonitor:
-    def __init__(self, spark: SparkSession, prefix: str | None = None):
-        self.spark = spark
-        base = f"{work_database(spark)}.{prefix or unique_name('fetch_monitor')}"
-        self.counts_name = f"{base}_counts"
-        self.result_name = f"{base}_status"
-        self._counts: PartitionedTable | None = None
-        self._result: PartitionedTable | None = None
+    """Counts landed replies; both tables stand beside ``checkpoint`` and outlive the process."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.checkpoint = checkpoint
+        self.counts = PartitionedFolder(spark, kept_beside(checkpoint, "counts"), COUNTS, ["process_date", "batch_id"])
+        self.totals = PartitionedFolder(spark, kept_beside(checkpoint, "totals"), TOTALS, ["process_date"])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         counts = (
-            classify_replies(spread(batch))
+            classify_replies(batch)
             .groupBy("process_date", "status", "symbol")
             .agg(F.count(F.lit(1)).cast("bigint").alias("replies"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        if self._counts is None:
-            self._counts = PartitionedTable(self.spark, self.counts_name, counts, ["process_date", "batch_id"])
-        self._counts.overwrite(counts)
-        mine = self._counts.read().where(F.col("batch_id") == F.lit(batch_id))
+        self.counts.overwrite(counts)
+        mine = self.counts.read().where(F.col("batch_id") == F.lit(batch_id))
         dates = [r[0] for r in mine.select("process_date").distinct().collect()]
         if not dates:
             return
         per_symbol = (
-            self._counts.read().where(F.col("process_date").isin(dates))
+            self.counts.read().where(F.col("process_date").isin(dates))
             .groupBy("process_date", "status", "symbol").agg(F.sum("replies").alias("replies"))
         )
         totals = per_symbol.groupBy("process_date", "status").agg(
             F.sum("replies").cast("bigint").alias("replies"),
             F.count("symbol").cast("bigint").alias("symbols"),
         )
-        if self._result is None:
-            self._result = PartitionedTable(self.spark, self.result_name, totals, ["process_date"])
-        self._result.overwrite(totals)
+        self.totals.overwrite(totals)
 
-    def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+    def start(self, source: DataFrame, available_now: bool = True) -> StreamingQuery:
+        writer = source.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(self.process_batch)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def result(self) -> DataFrame:
-        if not self.spark.catalog.tableExists(self.result_name):
-            empty = "process_date DATE, status STRING, replies BIGINT, symbols BIGINT"
-            return self.spark.createDataFrame([], empty)
-        return self.spark.table(self.result_name).select("process_date", "status", "replies", "symbols")
+        return self.totals.read()

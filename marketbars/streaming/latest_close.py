@@ -15,19 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.plans.storage import PartitionedTable, work_database
+from marketbars.plans.storage import PartitionedFolder
 from marketbars.sources.payloads import OK, classify_replies
-from marketbars.session import unique_name
+from marketbars.streaming.common import kept_beside
 
 
-def latest_close_updates(source: DataFrame, parse_partitions: int | None = None) -> DataFrame:
-    """The streaming aggregation: per symbol, its newest ok reply's last bar.
+EMITS = "symbol STRING, fetch_id BIGINT, process_date DATE, last_date_from DATE, last_close DOUBLE, batch_id BIGINT"
 
-    ``parse_partitions`` spreads each micro-batch's replies before parsing,
-    for sources whose files are few and large.
-    """
-    if parse_partitions:
-        source = source.repartition(parse_partitions, "fetch_id")
+
+def latest_close_updates(source: DataFrame) -> DataFrame:
+    """The streaming aggregation: per symbol, its newest ok reply's last bar."""
     last = F.element_at("bars", -1)
     replies = classify_replies(source).where(
         (F.col("status") == OK) & (F.size("bars") > 0)
@@ -43,31 +40,23 @@ def latest_close_updates(source: DataFrame, parse_partitions: int | None = None)
 
 
 class LatestCloseStream:
-    def __init__(self, spark: SparkSession, name: str | None = None):
-        self.spark = spark
-        self.name = name or f"{work_database(spark)}.{unique_name('latest_close')}"
-        self._emits: PartitionedTable | None = None
+    """Keeps the changes of each batch beside ``checkpoint``, where they outlive the process."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.checkpoint = checkpoint
+        self.emits = PartitionedFolder(spark, kept_beside(checkpoint, "latest_close"), EMITS, ["batch_id"])
 
     def process_batch(self, changed: DataFrame, batch_id: int) -> None:
-        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if self._emits is None:
-            self._emits = PartitionedTable(self.spark, self.name, rows, ["batch_id"])
-        self._emits.overwrite(rows)
+        self.emits.overwrite(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def start(
-        self, source: DataFrame, checkpoint: str, available_now: bool = True, parse_partitions: int | None = None
-    ) -> StreamingQuery:
+    def start(self, source: DataFrame, available_now: bool = True) -> StreamingQuery:
         writer = (
-            latest_close_updates(source, parse_partitions).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+            latest_close_updates(source).writeStream.outputMode("update")
+            .option("checkpointLocation", self.checkpoint).foreachBatch(self.process_batch)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def result(self) -> DataFrame:
-        if not self.spark.catalog.tableExists(self.name):
-            empty = "symbol STRING, fetch_id BIGINT, process_date DATE, last_date_from DATE, last_close DOUBLE"
-            return self.spark.createDataFrame([], empty)
-        emits = self.spark.table(self.name)
         v = F.max_by(F.struct("fetch_id", "process_date", "last_date_from", "last_close"), "batch_id")
-        return emits.groupBy("symbol").agg(v.alias("_v")).select("symbol", "_v.*")
+        return self.emits.read().groupBy("symbol").agg(v.alias("_v")).select("symbol", "_v.*")

@@ -22,47 +22,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.plans.daily import SNAPSHOT_KEY
-from marketbars.plans.storage import PartitionedTable, SnapshotTable, work_database
-from marketbars.sources.payloads import spread, OK, classify_replies, newest_ok_reply
+from marketbars.plans.storage import PartitionedFolder, SnapshotTable
+from marketbars.sources.payloads import BAR_FIELDS, OK, classify_replies, newest_ok_reply
 from marketbars.sources.warehouse import TYPED_COLUMNS
-from marketbars.session import unique_name
+from marketbars.streaming.common import kept_beside
+
+
+LANDED = (
+    "symbol STRING, fetched_at TIMESTAMP, fetch_id BIGINT, status STRING, bars ARRAY<STRUCT<date_from: DATE, open: DOUBLE, "
+    "high: DOUBLE, low: DOUBLE, close: DOUBLE, volume: BIGINT, monthly_variation: DOUBLE>>, process_date DATE, batch_id BIGINT"
+)
 
 
 class SnapshotStream:
-    """Keeps a typed snapshot table current from a stream of replies."""
+    """Keeps a typed snapshot table current from a stream of replies.
 
-    def __init__(self, spark: SparkSession, table: SnapshotTable, landed_name: str | None = None):
-        self.spark = spark
-        self.table = table
-        self.landed_name = landed_name or f"{work_database(spark)}.{unique_name('landed')}"
-        self._landed: PartitionedTable | None = None
+    The landed replies stand beside ``checkpoint``, so a new object with the
+    same checkpoint, in another process too, goes on where the last one stopped.
+    """
 
-    def _landed_table(self, like: DataFrame) -> PartitionedTable:
-        if self._landed is None:
-            self._landed = PartitionedTable(self.spark, self.landed_name, like, ["process_date", "batch_id"])
-        return self._landed
+    def __init__(self, spark: SparkSession, table: SnapshotTable, checkpoint: str):
+        self.spark, self.table, self.checkpoint = spark, table, checkpoint
+        self.landed = PartitionedFolder(spark, kept_beside(checkpoint, "landed"), LANDED, ["process_date", "batch_id"])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         ok = (
-            classify_replies(spread(batch))
+            classify_replies(batch)
             .where(F.col("status") == OK)
-            .select("process_date", "symbol", "fetched_at", "fetch_id", "status", "bars")
+            .select("process_date", "symbol", "fetched_at", "fetch_id", "status", F.transform("bars", lambda b: F.struct(
+                *(b[f].alias(f) for f in ("date_from", *BAR_FIELDS, "monthly_variation")))).alias("bars"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         # The landed table is this batch's materialisation: later steps read
         # it back instead of recomputing the parse.
-        landed = self._landed_table(ok)
-        landed.overwrite(ok)
-        mine = landed.read().where(F.col("batch_id") == F.lit(batch_id))
+        self.landed.overwrite(ok)
+        mine = self.landed.read().where(F.col("batch_id") == F.lit(batch_id))
         dates = [r[0] for r in mine.select("process_date").distinct().collect()]
         if not dates:
             return
-        replies = landed.read().where(F.col("process_date").isin(dates)).drop("batch_id")
+        replies = self.landed.read().where(F.col("process_date").isin(dates)).drop("batch_id")
         chosen = newest_ok_reply(replies, SNAPSHOT_KEY)
         rows = chosen.select("process_date", "symbol", F.inline("bars")).select(*TYPED_COLUMNS)
         self.table.overwrite_dates(rows)
 
-    def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process_batch)
+    def start(self, source: DataFrame, available_now: bool = True) -> StreamingQuery:
+        writer = source.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(self.process_batch)
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()

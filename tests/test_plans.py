@@ -34,7 +34,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<date_from:string,close:string,monthly_variation:string,symbol:string>" in plan
 
 
-def test_latest_per_snapshot_limits_before_its_window_shuffle(spark, data_dir):
+def test_latest_per_snapshot_picks_newest_bars_before_removing_repeats(spark, data_dir):
     typed = typed_scan(spark.read.parquet(f"{data_dir}/sf0.001/snapshot_rows.parquet"))
-    plan = latest_per_snapshot(typed)._jdf.queryExecution().sparkPlan().toString()
-    assert "WindowGroupLimit" in plan
+    plan = latest_per_snapshot(typed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+    assert plan.startswith("Aggregate [") and plan.index("Join LeftSemi") > 0

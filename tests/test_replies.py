@@ -129,8 +129,14 @@ def test_daily_load_matches_python_model(spark, landed):
 
 
 def test_parse_runs_once_per_reply(spark, data_dir):
-    """The reply text is parsed by a single from_json, even under a status filter."""
+    """The reply text is parsed by a single from_json, even under a status filter.
+
+    A second one, with VARIANT values, stands in a branch for replies with a
+    value that looks like a nested object.
+    """
     df = spark.read.parquet(f"{data_dir}/sf0.001/payloads.parquet")
     plan = P.classify_replies(df).where(F.col("status") == "ok")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    parses = plan.split("from_json(")[1:]
+    assert len(parses) == 2
+    assert sum("VariantType" in p.split("#")[0] for p in parses) == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

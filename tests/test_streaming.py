@@ -48,9 +48,8 @@ def test_stream_load_equals_rebuild_and_survives_restarts(spark, landing):
     pays, root = landing
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
     table = SnapshotTable.fresh(spark, "s", "typed")
-    stream = SnapshotStream(spark, table)
-    for k in range(1, WAVES + 1):
-        run_available(stream.start(_source(spark, pays, root, k), ckpt))
+    for k in range(1, WAVES + 1):  # a new object each time, as after a real restart
+        run_available(SnapshotStream(spark, table, ckpt).start(_source(spark, pays, root, k)))
     assert same_rows(table.read().collect(), _batch_snapshots(pays).collect())
 
 
@@ -58,7 +57,7 @@ def test_failed_batch_rerun_writes_its_dates_once(spark, landing):
     pays, root = landing
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
     table = SnapshotTable.fresh(spark, "s", "typed")
-    stream = SnapshotStream(spark, table)
+    stream = SnapshotStream(spark, table, ckpt)
     real = stream.process_batch
     failed = []
 
@@ -70,8 +69,8 @@ def test_failed_batch_rerun_writes_its_dates_once(spark, landing):
 
     stream.process_batch = flaky
     with pytest.raises(Exception):
-        run_available(stream.start(_source(spark, pays, root, WAVES), ckpt))
-    run_available(stream.start(_source(spark, pays, root, WAVES), ckpt))
+        run_available(stream.start(_source(spark, pays, root, WAVES)))
+    run_available(stream.start(_source(spark, pays, root, WAVES)))
     assert failed == [2]
     assert same_rows(table.read().collect(), _batch_snapshots(pays).collect())
 
@@ -79,9 +78,9 @@ def test_failed_batch_rerun_writes_its_dates_once(spark, landing):
 def test_fetch_monitor_equals_batch_summary(spark, landing):
     pays, root = landing
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
-    monitor = FetchMonitor(spark)
     for k in (1, WAVES):
-        run_available(monitor.start(_source(spark, pays, root, k), ckpt))
+        run_available(FetchMonitor(spark, ckpt).start(_source(spark, pays, root, k)))
+    monitor = FetchMonitor(spark, ckpt)
     want = fetch_status_summary(classify_replies(pays))
     assert same_rows(monitor.result().collect(), want.collect())
 
@@ -89,9 +88,9 @@ def test_fetch_monitor_equals_batch_summary(spark, landing):
 def test_latest_close_keeps_newest_fetch(spark, landing):
     pays, root = landing
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
-    stream = LatestCloseStream(spark)
     for k in (1, WAVES):
-        run_available(stream.start(_source(spark, pays, root, k), ckpt))
+        run_available(LatestCloseStream(spark, ckpt).start(_source(spark, pays, root, k)))
+    stream = LatestCloseStream(spark, ckpt)
     c = classify_replies(pays).where((F.col("status") == "ok") & (F.size("bars") > 0))
     newest = c.groupBy("symbol").agg(F.max_by(F.struct("fetch_id", "process_date", "bars"), F.struct("fetched_at", "fetch_id")).alias("r"))
     want = newest.select(
