@@ -109,9 +109,10 @@ def pack(docs: DataFrame, window: int = 2048, targets: dict[str, float] | None =
         by_source = by_source.withColumn("share", F.coalesce(given[F.col("source")] if targets else F.lit(0.0), F.lit(0.0)))
     todo = sizes.join(by_source, "source").select(
         "row_id", F.lit(0).cast("long").alias("start"), F.col("doc_tokens").alias("length"), "source", "share", F.lit(0.0).alias("deficit"))
-    count, first_lane, done = stored.count(), 0, None
+    count, first_lane, done, lanes = stored.count(), 0, None, None
     while count:
-        lanes = -(-count // lane_docs)
+        wanted = -(-count // lane_docs)
+        lanes = wanted if lanes is None else max(1, min(wanted, lanes // 2))
         final = lanes == 1
 
         lane = F.pmod(F.xxhash64("row_id"), F.lit(lanes)).alias("lane")

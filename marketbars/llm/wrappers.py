@@ -73,7 +73,7 @@ def parse(page: str) -> Element:
                         del open_[depth:]
                 marks = [v for _, *vs in ATTRIBUTE.findall(m["more"]) for v in vs if v] if "=" in m["more"] else []
                 words = {w.lower() for v in marks for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", v)}
-                new = Element(name, re.sub("[0-9]+", "#", ".".join([name, *marks])), name in NOT_TEXT or bool(words & NOT_ARTICLE))
+                new = Element(name, ".".join([name, *(re.sub("[0-9]+", "#", v) for v in marks)]), name in NOT_TEXT or bool(words & NOT_ARTICLE))
                 open_[-1].parts.append(new)
                 open_.append(new)
     return root
