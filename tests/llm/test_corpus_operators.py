@@ -104,9 +104,9 @@ def test_tiles_cover_reordered_passages(spark, docs, nothing):
     reordered = " ".join(parts[30:] + ["between"] + parts[:30])
     benchmark = spark.createDataFrame([(1, PASSAGE), (2, reordered), (3, None), (4, ""), (5, words(40)), (6, "two words")], "item_id long, text string")
     rows = tiling.benchmark_leaks(docs, benchmark, coverage=0.9).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == {(d, i) for d in (8, 9, None) for i in (1, 2)} | {(6, 6)}
+    assert {(r.doc_id, r.item_id) for r in rows} == {(d, i) for d in (8, 9, None) for i in (1, 2)} | {(6, 6), (7, 6)}
     assert {r.n_tiles for r in rows if (r.doc_id, r.item_id) == (8, 2)} == {2}
-    assert {r.doc_id for r in tiling.drop_leaked(docs, benchmark, 0.9).collect()} == {i for i, _ in TEXTS} - {6, 8, 9, None}
+    assert {r.doc_id for r in tiling.drop_leaked(docs, benchmark, 0.9).collect()} == {i for i, _ in TEXTS} - {6, 7, 8, 9, None}
     assert tiling.benchmark_leaks(nothing, benchmark).count() == tiling.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
