@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions import iso_date_literal, parse_iso_date
-from marketbars.operators import digest, fetches, quality, runs, series, tickers
+from marketbars.operators import digest, fetches, performance, quality, runs, series, tickers
 from marketbars.plans import daily
-from marketbars.plans.storage import SnapshotTable, save_side_output, stage, staged_nonempty, work_database
+from marketbars.plans.storage import SnapshotTable, save_side_output, stage, staged_nonempty, store_clustered, work_database
 from marketbars.session import unique_name
 from marketbars.sources import payloads as replies
 from marketbars.sources import warehouse
@@ -31,6 +31,8 @@ log = logging.getLogger("marketbars")
 
 DEFAULT_BASE_URL = "https://marketdata.example/query"
 DEFAULT_RETENTION = 30
+DEFAULT_RETENTION_DAYS = 30
+DEFAULT_MOVERS = 10
 BACKFILL_DAYS = 7
 
 # ----------------------------------------------------------------- inputs
@@ -211,6 +213,22 @@ def point_in_time_history(spark, tables_dir, as_of=None) -> DataFrame:
     return daily.point_in_time_history(_payloads(spark, tables_dir), p)
 
 
+def yearly_bars(spark, tables_dir, as_of=None) -> DataFrame:
+    """Calendar-year bars as known on a date, with year-over-year change."""
+    return performance.yearly_bars(point_in_time_history(spark, tables_dir, as_of))
+
+
+def symbol_performance(spark, tables_dir, as_of=None) -> DataFrame:
+    """Each symbol's total change, volatility and deepest fall as known on a date."""
+    return performance.symbol_performance(point_in_time_history(spark, tables_dir, as_of))
+
+
+def watchlist_performance(spark, tables_dir, as_of=None) -> DataFrame:
+    """Each watch list's mean monthly change, month by month, as known on a date."""
+    wanted = tickers.wanted_symbols(read_table(spark, tables_dir, TICKERS))
+    return performance.watchlist_performance(wanted, point_in_time_history(spark, tables_dir, as_of))
+
+
 # ------------------------------------------------------------- daily load
 
 
@@ -327,6 +345,14 @@ def snapshot_backfill_range(spark, tables_dir, first=None, last=None) -> DataFra
     return table.read()
 
 
+def snapshot_fill_missing(spark, tables_dir, table: SnapshotTable | None = None) -> DataFrame:
+    """Add to the stored table the symbols whose ok replies never reached it; returns the rows added.
+
+    Works on ``table`` in place when given, else on a working copy."""
+    table = table or _working_copy(spark, tables_dir)
+    return daily.fill_missing(table, _payloads(spark, tables_dir))
+
+
 # ------------------------------------------------------ stored snapshots
 
 
@@ -409,6 +435,17 @@ def bar_revisions(spark, tables_dir) -> DataFrame:
     return series.bar_revisions(_typed(spark, tables_dir))
 
 
+def bar_version_history(spark, tables_dir) -> DataFrame:
+    """Every version of a bar with the load dates that held it, kept in a table of its own
+    as a compact replacement of the daily full copies."""
+    return spark.table(save_side_output(performance.bar_versions(_typed(spark, tables_dir)), "bar_versions"))
+
+
+def market_movers(spark, tables_dir, k: int = DEFAULT_MOVERS) -> DataFrame:
+    """Per stored date, the ``k`` symbols that rose most and the ``k`` that fell most."""
+    return performance.market_movers(series.latest_per_snapshot(_typed(spark, tables_dir)), k)
+
+
 def month_gaps(spark, tables_dir, process_date=None) -> DataFrame:
     """Months without a bar between a symbol's consecutive bars in one stored date."""
     p = _stored_date(spark, tables_dir, process_date)
@@ -465,6 +502,27 @@ def snapshot_retention(
     return table.read()
 
 
+def snapshot_retention_by_age(
+    spark, tables_dir, days: int = DEFAULT_RETENTION_DAYS, table: SnapshotTable | None = None
+) -> DataFrame:
+    """The stored text table without dates more than ``days`` days older than the
+    newest one; in place on ``table`` when given, else on a working copy."""
+    if days < 0:
+        raise ValueError("days can't be negative")
+    table = table or _working_copy(spark, tables_dir)
+    stored = table.partition_values()
+    dates = {v: _dt.date.fromisoformat(v) for v in stored if _valid_iso(v)}
+    oldest = max(dates.values(), default=_dt.date.max) - _dt.timedelta(days=days)
+    table.drop_partition_values([v for v in stored if v not in dates or dates[v] < oldest])
+    return table.read()
+
+
+def snapshot_table_clustered(spark, tables_dir, name: str | None = None) -> DataFrame:
+    """The stored rows kept by symbol and bar date in table ``name`` (by default a new one)."""
+    name = name or f"{work_database(spark)}.{unique_name('clustered')}"
+    return store_clustered(_text_rows(spark, tables_dir), name)
+
+
 def snapshot_dedup(spark, tables_dir, table: SnapshotTable | None = None) -> DataFrame:
     """The stored text table after dropping exact repeated rows; in place on
     ``table`` when given, else on a working copy."""

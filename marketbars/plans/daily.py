@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions import iso_date_literal, parse_iso_date, utc_date
+from marketbars.functions import iso_date_literal, parse_iso_date
 from marketbars.operators.digest import bodies, digest_lines
 from marketbars.operators.quality import duplicate_audit
 from marketbars.operators.series import latest_per_snapshot
@@ -120,17 +120,37 @@ def backfill(table: SnapshotTable, payloads: DataFrame, first, last) -> DataFram
     return staged
 
 
+def fill_missing(table: SnapshotTable, payloads: DataFrame) -> DataFrame:
+    """Append the snapshots of every (process date, symbol) that ``table`` lacks; returns the rows added.
+
+    Only replies of missing pairs are parsed, and stored rows stay as they are,
+    so a second call adds nothing.
+    """
+    stored = table.read() if table.layout == "typed" else typed_scan(table.read())
+    missing = payloads.join(stored.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_anti")
+    added = stage(rebuild_all(missing)[0])
+    if not added.isEmpty():
+        table.append(added if table.layout == "typed" else text_rows(added))
+    return added.select(*SNAPSHOT_KEY, *(c for c in TYPED_COLUMNS if c not in SNAPSHOT_KEY))
+
+
 def point_in_time_history(payloads: DataFrame, as_of) -> DataFrame:
     """Each symbol's bars as known on ``as_of``: its newest ok reply with
-    process_date <= as_of that landed before the next UTC day."""
+    process_date <= as_of that landed before the next UTC day.
+
+    The newest reply of each symbol is parsed first, and older ones only for
+    symbols where that one is not ok.
+    """
     p = _date(as_of)
-    next_day = p + _dt.timedelta(days=1)
-    known = payloads.where(
-        (F.col("process_date") <= F.lit(p)) & (utc_date("fetched_at") < F.lit(next_day))
-    )
-    slim = classify_replies(known).select("symbol", "fetched_at", "fetch_id", "status", "bars")
-    chosen = newest_ok_reply(slim, ["symbol"])
-    return chosen.select("symbol", "fetch_id", F.inline("bars")).select(
+    next_day = _dt.datetime.combine(p + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
+    known = payloads.where((F.col("process_date") <= F.lit(p)) & (F.col("fetched_at") < F.lit(next_day)))
+    newest = known.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
+    columns = ["symbol", "fetched_at", "fetch_id", "bars"]
+    tried = stage(classify_replies(known.join(newest, ["symbol", "fetch_id"], "left_semi")).select(*columns, "status"))
+    good = newest_ok_reply(tried, ["symbol"])
+    older = known.join(good.select("symbol"), "symbol", "left_anti")
+    rest = newest_ok_reply(classify_replies(older).select(*columns, "status"), ["symbol"])
+    return good.select(columns).unionByName(rest.select(columns)).select("symbol", "fetch_id", F.inline("bars")).select(
         "symbol", "fetch_id", "date_from", *BAR_FIELDS, "monthly_variation"
     )
 

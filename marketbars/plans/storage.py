@@ -214,3 +214,17 @@ def save_side_output(df: DataFrame, prefix: str) -> str:
     name = f"{work_database(df.sparkSession)}.{prefix}_{owner}"
     df.write.mode("overwrite").saveAsTable(name)
     return name
+
+
+def store_clustered(rows: DataFrame, name: str) -> DataFrame:
+    """Keep text rows in table ``name``, created if missing, by symbol and bar date.
+
+    Rows are dealt out by ranges of both columns, so one symbol's rows lie
+    together, a very large symbol spans several files, and reads of a symbol or
+    a span of dates skip the rest.  A rerun replaces the rows.
+    """
+    spark = rows.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TEXT_SCHEMA}) USING parquet")
+    ordered = rows.select(*TEXT_COLUMNS).repartitionByRange("symbol", "date_from").sortWithinPartitions("symbol", "date_from")
+    ordered.write.insertInto(name, overwrite=True)
+    return spark.table(name)
