@@ -22,26 +22,47 @@ from marketbars.llm.components import connected
 #: Members of a group, and documents compared with it, that one task holds.
 GROUP_SIZE = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
+_POWERS: dict[int, np.ndarray] = {}
 
 #: A random number per byte, equal for a letter's two cases, and the bytes that words are made of.
 _BYTES = np.random.default_rng(2).integers(0, 1 << 64, 256, np.uint64)
 _BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
-_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_IN_WORD = bytes(b not in b" \t\n\x0b\x0c\r" for b in range(256))
+
+
+def powers(factor: int, count: int) -> np.ndarray:
+    """``factor`` to the powers 0 to ``count`` - 1 or more, remembered per worker."""
+    known = _POWERS.get(factor)
+    if known is None or len(known) < count:
+        size = max(1 << 16, 1 << (count - 1).bit_length())
+        factors = np.full(size, factor, np.uint64)
+        factors[0] = 1
+        known = _POWERS[factor] = np.multiply.accumulate(factors)
+    return known[:count]
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """A polynomial hash of each word between ASCII white space, whatever the case of A-Z."""
+    """A polynomial hash of each word between ASCII white space, whatever the case of A-Z.
+
+    A word's hash is the difference of two running sums over the text, brought
+    back to the word's start by the inverse factor.
+    """
     data = np.frombuffer(text, np.uint8)
-    inside = np.concatenate([[False], _IN_WORD[data], [False]])
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = np.frombuffer(text.translate(_IN_WORD), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
-    powers = np.multiply.accumulate(np.full(sizes.max(), _MIX))
-    return np.add.reduceat(_BYTES[data[place + np.repeat(starts, sizes)]] * powers[place], first)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * powers(_MIX, len(data)), out=sums[1:])
+    return (sums[ends] - sums[starts]) * powers(_UNMIX, len(data))[starts]
+
+
+def distinct(ordered: np.ndarray) -> np.ndarray:
+    """A sorted array without repeats."""
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
@@ -54,7 +75,8 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     for k in range(size):
         out = (out ^ ids[k : k + len(out)]) * _MIX
         out ^= out >> np.uint64(29)
-    return np.unique(out)
+    out.sort()
+    return distinct(out)
 
 
 def linked(size_a, size_b, common, percent: int):
@@ -123,7 +145,7 @@ def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, words: int,
     every = np.concatenate([s for _, s in held])
     order = np.argsort(every, kind="stable")
     every, owner = every[order], np.repeat(np.arange(len(held)), sizes)[order]
-    union, links = np.unique(every), []
+    union, links = distinct(every), []
     for doc_id, text in ((i, t) for i, t, a in zip(ids, texts, asks) if a):
         query = shingle_set(text, words)
         inside = query[union[np.searchsorted(union, query).clip(max=len(union) - 1)] == query]
