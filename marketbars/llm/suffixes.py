@@ -63,11 +63,9 @@ def anchors(doc_id: int, text: bytes, block: int = 1 << 19) -> np.ndarray:
     out["left"], out["right"] = np.minimum(at, REACH), np.minimum(len(text) - SEED - at, REACH)
     padded = np.concatenate([np.zeros(REACH, np.uint64), h, np.zeros(REACH, np.uint64)])
     around = out["left"].astype(np.uint64) * np.uint64(128) + out["right"]
-    for step in (-REACH, -REACH // 2, 0, REACH // 2, REACH):  # seeds that together cover the surroundings
-        near = padded[at + REACH + step]
-        if step < 0:
-            near = np.where(out["left"] >= -step, near, 0)
-        around = _mixed((around ^ near) * _MIX)
+    # seeds that leave no byte of the surroundings out; those beyond the text are 0
+    for step in (*range(-REACH, 0, SEED), *range(0, REACH, SEED), REACH):
+        around = _mixed((around ^ padded[at + REACH + step]) * _MIX)
     # a cut side is covered by the seed at the text's end
     around = _mixed((around ^ h[at - np.minimum(at, REACH)]) * _MIX)
     around = _mixed((around ^ h[at + np.minimum(len(h) - 1 - at, REACH)]) * _MIX)

@@ -64,6 +64,16 @@ def test_repeats_equal_brute_force(docs, nothing):
     assert suffixes.remove_repeats(nothing).count() == 0
 
 
+def test_one_changed_byte_makes_other_surroundings():
+    text = words(60).encode()
+    for cut in (text, text[130:], text[:230], text[150:262]):  # whole surroundings, and sides cut by the text's ends
+        for a in suffixes.anchors(1, cut):
+            first, end = int(a["at"]) - int(a["left"]), int(a["at"]) + suffixes.SEED + int(a["right"])
+            for k in {*range(first, end)} - {*range(int(a["at"]), int(a["at"]) + suffixes.SEED)}:
+                changed = suffixes.anchors(1, cut[:k] + b"#" + cut[k + 1 :])
+                assert a["around"] not in changed["around"][changed["at"] == a["at"]], (int(a["at"]), k)
+
+
 @pytest.mark.parametrize("text", [b"banana", b"aaaaaa", b"abababab", b"mississippi", b"zyxw", b"b"])
 def test_suffixes_are_sorted(text):
     symbols = np.append(np.frombuffer(text, np.uint8).astype(np.int16) + 1, 0)
