@@ -136,6 +136,15 @@ def least_shared(a: str, b: str, percent: int) -> str:
     return f"greatest(1, ceil({percent} * ({a} + {b}) / {100 + percent}) - ceil({percent} * greatest({a}, {b}) / 100) + 1)"
 
 
+def least_shared_between(n: str, least: str, most: str, percent: int) -> str:
+    """The smallest ``least_shared`` of ``n`` with any size from ``least`` to ``most``.
+
+    It rises with sizes up to ``n`` and falls after, but for rounding, which can put
+    a size before ``most`` one lower.
+    """
+    return f"least({least_shared(n, least, percent)}, greatest(1, {least_shared(n, most, percent)} - 1))"
+
+
 def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, words: int, percent: int) -> list[tuple[int, int]]:
     """One link of each asking document with another member of the group, if it has any."""
     held = [(i, shingle_set(t, words)) for i, t, a in zip(ids, texts, asks) if not a]
@@ -224,8 +233,7 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     asked = asked.groupBy("doc_id", "n", "group").agg(F.count("token").alias("shared"), F.first("least").alias("least"), F.first("most").alias("most"))
     within = asked.withColumns({
         "least": F.expr(f"greatest(least, ceil({percent} * n / 100))"), "most": F.expr(f"least(most, floor(100 * n / {percent}))")}).where("least <= most")
-    needed = f"least({least_shared('n', 'least', percent)}, {least_shared('n', 'most', percent)})"
-    asked = saved(within.where(f"shared >= {needed}").select("group", "doc_id"), "asked_groups")
+    asked = saved(within.where(f"shared >= {least_shared_between('n', 'least', 'most', percent)}").select("group", "doc_id"), "asked_groups")
     opened = members.select("group", "doc_id").join(asked.select("group").distinct(), "group")
     more = open_groups(opened, asked, docs, words, percent)
     found = connected(links.unionByName(more)).select(F.col("node").alias("first_id"), "component")

@@ -103,6 +103,24 @@ def test_components_equal_brute_force(docs, nothing):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 8, 9, 10, 11, 12, 13]
 
 
+def test_links_at_the_threshold_in_groups_of_mixed_sizes(spark):
+    # words in the order in which documents choose their rarest
+    own, v1, v2, c1, between, *c, last = sorted((f"w{k}" for k in range(22)), key=lambda w: group_join.shingle_set(w, 1)[0])
+    texts = [[v1, v2, c1, between, *c[:-1], last], [v1, v2, c1, *c], [v1, v2, c1, *c[:-1]], [own, c1, *c]]
+    assert [len(t) for t in texts] == [20, 19, 18, 18]  # the last shares 17 of 20 with the second only
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in group_join.overlap_components(docs, words=1, percent=85).collect()} == {0}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 90])
+def test_fewest_shared_shingles_for_any_size_between(spark, percent):
+    sizes = spark.range(1, 61).selectExpr("id AS n", f"explode(sequence(ceil({percent} * id / 100), floor(100 * id / {percent}))) AS m")
+    sizes = sizes.selectExpr("n", "m", f"{group_join.least_shared('n', 'm', percent)} AS needed")
+    ranges = sizes.alias("a").join(sizes.alias("b"), "n").where("a.m <= b.m").selectExpr("n", "a.m AS low", "b.m AS high")
+    bound = ranges.join(sizes, "n").where("m BETWEEN low AND high").selectExpr("needed", f"{group_join.least_shared_between('n', 'low', 'high', percent)} AS bound")
+    assert bound.where("bound > needed").count() == 0
+
+
 def test_connected_follows_long_chains(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 90), (90, 95)]
     found = {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
