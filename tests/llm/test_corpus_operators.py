@@ -239,6 +239,15 @@ def test_page_wrappers(spark):
     assert node[0][1][0][3] and node[2][1] == [("text", None)]  # a repeated item, and a slot
 
 
+def test_every_kind_of_page_has_its_article(spark):
+    shop = "<div id=top>Shop</div><div id=item><p>Goods {k}</p></div><div id=terms><p>Terms of sale</p></div>"
+    story = "<div id=top>News</div><div id=story><p>{same} {k}</p></div><div id=terms><p>Terms of use</p></div>"
+    pages = [(k, (shop if k % 10 == 0 else story).format(k=k, same="same words " * 10)) for k in range(60)]
+    rows = spark.createDataFrame([(k, "http://h.example/", h) for k, h in pages], "page_id long, url string, html string").repartition(3)
+    want = {k: f"Goods {k}" if k % 10 == 0 else "same words " * 10 + str(k) for k in range(60)}
+    assert {r.page_id: r.text for r in wrappers.extract_main_text(rows).collect()} == want
+
+
 def test_tagger_slopes():
     model = char_tagger.CharTagger(3, 4)
     model.w = {k: v.astype(float) for k, v in model.w.items()}
