@@ -34,7 +34,7 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text, and words in a class, id or role of those that seldom do.
-NOT_TEXT = frozenset("nav footer aside form button menu dialog".split())
+NOT_TEXT = frozenset("nav footer aside button menu dialog".split())
 NOT_ARTICLE = frozenset(
     "ad ads adbox adslot advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments commentlist complementary consent "
     "contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice notices notification pagination popup "
@@ -58,8 +58,8 @@ class Element:
 
 
 def doubtful(name: str, marks: list[str]) -> bool:
-    """Whether an element's name or marks say that it holds no article text."""
-    return any(w.lower() in NOT_ARTICLE for v in marks for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", v))
+    """Whether an element's name or marks say that it holds no article text; a heading's only name its topic."""
+    return name == "form" or name not in HEADINGS and any(w.lower() in NOT_ARTICLE for v in marks for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", v))
 
 
 def parse(page: str, kept: frozenset = frozenset()) -> Element:
@@ -201,6 +201,19 @@ def set_aside(label: str, kept: frozenset) -> bool:
     return name in NOT_TEXT or name == "header" or label not in kept and doubtful(name, marks)
 
 
+def large_doubtful(nodes: list[tuple], every: bool) -> set[str]:
+    """Labels of doubtful elements whose slots hold at least half the text of the pages that have them."""
+    out: set[str] = set()
+    for x in nodes:
+        name, *marks = x[0].split(".")
+        if x[0] != "text" and name not in NOT_TEXT:
+            own = every or x[2]
+            if doubtful(name, marks) and 2 * slots([x], own) >= x[5] > 0:
+                out.add(x[0])
+            out |= large_doubtful(x[1], own)
+    return out
+
+
 def article_of(wrapper: list[tuple]) -> tuple[str | None, frozenset]:
     """The article's label, and those of doubtful elements that hold article text.
 
@@ -208,7 +221,7 @@ def article_of(wrapper: list[tuple]) -> tuple[str | None, frozenset]:
     If no text differs, as on a single page, all texts count as slots.
     """
     every = not slots(wrapper, False)
-    kept: frozenset = frozenset()
+    kept = frozenset(large_doubtful(wrapper, every))
     chosen, nodes = None, wrapper[0][1] if wrapper else []
     around = slots(wrapper, every, kept)
     while True:

@@ -248,6 +248,15 @@ def test_every_kind_of_page_has_its_article(spark):
     assert {r.page_id: r.text for r in wrappers.extract_main_text(rows).collect()} == want
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div id=content class=with-sidebar>", "</div>"), ("<article class='post comments-open'>", "</article>"), ("<form><div id=all>", "</div></form>"),
+    ("<article class='post tag-{k} comments-open'>", "</article>")])
+def test_marks_do_not_empty_a_page(spark, start, end):
+    page = "<nav>Menu</nav>" + start + "<h2 id=related-work>Work {k}</h2><p>Long text {k} of the page itself</p><div class=share>Share</div>" + end
+    rows = spark.createDataFrame([(k, f"http://h{k // 4}.example/", page.format(k="abcde"[k])) for k in range(5)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in wrappers.extract_main_text(rows).collect()} == {k: f"Work {x}\nLong text {x} of the page itself" for k, x in enumerate("abcde")}
+
+
 def test_tagger_slopes():
     model = char_tagger.CharTagger(3, 4)
     model.w = {k: v.astype(float) for k, v in model.w.items()}
