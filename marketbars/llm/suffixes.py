@@ -202,6 +202,27 @@ def earlier_stretches(doc_ids: np.ndarray, starts: np.ndarray, texts: list[bytes
     return merged(spans)
 
 
+def stretches(doc_id: int, start: int, text: bytes) -> np.ndarray:
+    """Every ``LENGTH`` bytes in a row of ``text``, which begins at ``start``, with a hash of them all as the seed."""
+    h = seed_hashes(np.frombuffer(text, np.uint8))
+    out = np.zeros(len(text) - LENGTH + 1, ANCHOR)
+    for step in (*range(0, REACH, SEED), REACH):
+        out["seed"] = _mixed((out["seed"] ^ h[step : step + len(out)]) * _MIX)
+    out["doc_id"], out["at"], out["right"] = doc_id, start + np.arange(len(out)), REACH
+    return out
+
+
+def with_parts(asked: DataFrame, parts: int, task_texts: int) -> DataFrame:
+    """``asked`` with the ``part`` that sorts each row's surroundings.
+
+    It is null for an anchor with more than ``task_texts`` surroundings: they are
+    dealt out by stretches, as one task can't hold them all.
+    """
+    many = asked.groupBy("seed").agg(F.count("doc_id").alias("n")).where(F.col("n") > task_texts)
+    part = F.when(F.col("n").isNull(), F.pmod(F.xxhash64("seed"), F.lit(parts)))
+    return asked.join(F.broadcast(many), "seed", "left").withColumn("part", part).drop("n")
+
+
 def _span_rows(spans: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({n: spans[n] for n in SPAN.names})
 
@@ -243,18 +264,40 @@ def repeated_spans(docs: DataFrame, bucket_docs: int = 4000, task_texts: int = 6
     met = saved(packed.where("bucket >= 0").groupBy("bucket").applyInPandas(meet, "doc_id long, start long, end long, seed long"), "met_anchors")
     asked = met.where("seed IS NOT NULL")
     parts = max(1, asked.count() // task_texts)
-    of_doc = asked.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", F.pmod(F.xxhash64("seed"), F.lit(parts)).alias("part"))).alias("asked"))
+    of_doc = with_parts(asked, parts, task_texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "part")).alias("asked"))
     schema = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("text", pa.binary())])
 
+    def deal(dealt: list) -> list[tuple]:
+        """Rows of parts below 0: stretches, and spans of those that are repeats already."""
+        firsts, spans = first_and_repeats(np.concatenate(dealt))
+        part = (firsts["seed"] >> np.uint64(20)) % np.uint64(parts)
+        by = np.argsort(part, kind="stable")
+        own, cuts = np.unique(part[by], return_index=True)
+        return [(-1, None, 1, spans.tobytes()), *((-1 - int(k), None, 0, x.tobytes()) for k, x in zip(own, np.split(firsts[by], cuts[1:])))]
+
     def cut(batches):
         for batch in batches:
-            rows = [(a["part"], i, a["start"], data[a["start"] : a["end"]])
-                    for i, text, asked_ in zip(*(c.to_pylist() for c in batch.columns)) for data in [text.encode("utf-8", "surrogatepass")] for a in asked_]
+            rows, dealt = [], []
+            for i, text, asked_ in zip(*(c.to_pylist() for c in batch.columns)):
+                data = text.encode("utf-8", "surrogatepass")
+                for a in asked_:
+                    around = data[a["start"] : a["end"]]
+                    if a["part"] is None:
+                        dealt.append(stretches(i, a["start"], around))
+                        if len(dealt) == 10_000:
+                            rows += deal(dealt)
+                            dealt = []
+                    else:
+                        rows.append((a["part"], i, a["start"], around))
+            rows += deal(dealt) if dealt else []
             yield table(dict(zip(schema.names, map(list, zip(*rows)))) if rows else {n: [] for n in schema.names}, schema)
 
     texts = docs.join(of_doc, "doc_id").select("doc_id", "text", "asked").mapInArrow(cut, "part long, doc_id long, start long, text binary")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
+        if part["part"].iloc[0] < 0:
+            firsts, spans = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(b, kind) for b in part["text"][part["start"] == k])]) for k, kind in enumerate((ANCHOR, SPAN)))
+            return _span_rows(np.concatenate([first_and_repeats(firsts)[1], spans]))
         return _span_rows(earlier_stretches(part["doc_id"].to_numpy(), part["start"].to_numpy(), part["text"].tolist()))
 
     spans = "doc_id long, start long, end long"

@@ -74,6 +74,16 @@ def test_one_changed_byte_makes_other_surroundings():
                 assert a["around"] not in changed["around"][changed["at"] == a["at"]], (int(a["at"]), k)
 
 
+def test_a_common_passage_is_dealt_to_several_tasks(spark):
+    passage = words(12)  # shorter than a stretch, in other surroundings each time
+    rows = [(k, f"{words(20)} {passage} {words(20) if k % 3 else BASE}") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    spans = lambda **more: {(r.doc_id, k) for r in suffixes.repeated_spans(docs, **more).collect() for k in range(r.start, r.end)}
+    assert spans(task_texts=5) == spans() != set()
+    asked = spark.createDataFrame([(k, 0, 100, 7 if k < 30 else k) for k in range(40)], "doc_id long, start long, end long, seed long")
+    assert {r.doc_id for r in suffixes.with_parts(asked, 8, 5).where("part IS NULL").collect()} == set(range(30))
+
+
 @pytest.mark.parametrize("text", [b"banana", b"aaaaaa", b"abababab", b"mississippi", b"zyxw", b"b"])
 def test_suffixes_are_sorted(text):
     symbols = np.append(np.frombuffer(text, np.uint8).astype(np.int16) + 1, 0)
