@@ -47,7 +47,7 @@ def tile(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int,
         places = defaultdict(list)
         for j in at_doc[wanted]:
             places[int(in_doc[j])].append(int(j))
-        matches = []
+        matches, before = [], len(tiles)
         for i in at_item if places else ():
             for j in places.get(int(in_item[i]), ()):
                 n = size
@@ -59,8 +59,8 @@ def tile(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int,
             if free_item[i : i + n].all() and free_doc[j : j + n].all():
                 free_item[i : i + n] = free_doc[j : j + n] = False
                 tiles.append((i, j, n))
-        if size == least:
-            break
+        if size == least and len(tiles) == before:
+            break  # until then, matches cut short by new tiles may still be long enough
         size = max(least, size // 2)
     return tiles
 

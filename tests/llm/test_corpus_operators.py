@@ -148,6 +148,12 @@ def test_tiles_cover_reordered_passages(spark, docs, nothing):
     assert tiling.benchmark_leaks(nothing, benchmark).count() == tiling.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_match_cut_short_by_a_tile_is_tiled():
+    item = np.arange(16)
+    doc = np.array([*range(6), 90, *range(5, 12), 91, 92, 93])
+    assert sorted(tiling.tile(item, doc, 5)) == [(0, 0, 5), (5, 7, 7)]
+
+
 @pytest.mark.parametrize("text", ["", "  a b", "a\n\nb", "a \nb", "don't 'll", "end.\nNext one!! 3.5, x²,", "tab\tx", "été, où?", "日本 語、x", "x\n", " lead", "trail ", "<|endoftext|> x", LONG[:3000]])
 def test_encoder_equals_the_library(text):
     encoder = TokenEncoder(tokenizer_file())
