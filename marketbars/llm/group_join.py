@@ -21,6 +21,8 @@ from marketbars.llm.components import connected
 
 #: Members of a group, and documents compared with it, that one task holds.
 GROUP_SIZE = 512
+#: Tasks that rows of one large component or group are spread over.
+SALTS = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 _POWERS: dict[int, np.ndarray] = {}
@@ -145,17 +147,26 @@ def least_shared_between(n: str, least: str, most: str, percent: int) -> str:
     return f"least({least_shared(n, least, percent)}, greatest(1, {least_shared(n, most, percent)} - 1))"
 
 
-def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, words: int, percent: int) -> list[tuple[int, int]]:
-    """One link of each asking document with another member of the group, if it has any."""
-    held = [(i, shingle_set(t, words)) for i, t, a in zip(ids, texts, asks) if not a]
+def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, parts: np.ndarray, words: int, percent: int) -> list[tuple[int, int]]:
+    """Links of asking documents with other members of the group, as few as connect the same documents.
+
+    ``parts`` names the component that each document is already in.
+    """
+    held = [(i, shingle_set(t, words), c) for i, t, a, c in zip(ids, texts, asks, parts) if not a]
     if not held:
         return []
-    members, sizes = np.array([i for i, _ in held]), np.array([len(s) for _, s in held])
-    every = np.concatenate([s for _, s in held])
+    members, sizes, own = np.array([i for i, _, _ in held]), np.array([len(s) for _, s, _ in held]), np.array([c for _, _, c in held])
+    every = np.concatenate([s for _, s, _ in held])
     order = np.argsort(every, kind="stable")
     every, owner = every[order], np.repeat(np.arange(len(held)), sizes)[order]
-    union, links = distinct(every), []
-    for doc_id, text in ((i, t) for i, t, a in zip(ids, texts, asks) if a):
+    union, links, joined = distinct(every), [], {}
+
+    def root(part: int) -> int:
+        while part in joined:
+            part = joined[part]
+        return part
+
+    for doc_id, text, part in ((i, t, c) for i, t, a, c in zip(ids, texts, asks, parts) if a):
         query = shingle_set(text, words)
         inside = query[union[np.searchsorted(union, query).clip(max=len(union) - 1)] == query]
         if 100 * len(inside) < percent * len(query):
@@ -165,27 +176,32 @@ def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, words: int,
         at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
         shared = np.bincount(owner[at], minlength=len(members))
         hits = np.flatnonzero(linked(sizes, len(query), shared, percent) & (members != doc_id))
-        if len(hits):
-            links.append((int(doc_id), int(members[hits[0]])))
+        _, first = np.unique(own[hits], return_index=True)
+        for hit in hits[first]:
+            mine, other = root(part), root(own[hit])
+            if mine != other:
+                joined[max(mine, other)] = min(mine, other)
+                links.append((int(doc_id), int(members[hit])))
     return links
 
 
 def open_groups(members: DataFrame, queries: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between ``queries`` and ``members`` of the same ``group``.
 
-    One link per query and group is enough, as a group's members are linked with
-    each other.  A group with many queries is dealt to several tasks.
+    Both have ``doc_id``, ``group`` and the ``component`` that a document is already
+    in.  A group with many queries is dealt to several tasks.
     """
     parts = queries.groupBy("group").agg(F.ceil(F.count("doc_id") / GROUP_SIZE).alias("parts"))
-    asking = queries.join(parts, "group").select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(True).alias("asks"))
+    row = ["doc_id", "group", "component"]
+    asking = queries.join(parts, "group").select(*row, F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(True).alias("asks"))
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    held = members.join(parts, "group").select("doc_id", "group", every_part, F.lit(False).alias("asks"))
+    held = members.join(parts, "group").select(*row, every_part, F.lit(False).alias("asks"))
 
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         task = task.sort_values(["group", "part"], kind="stable")
-        ids, texts, asks = task["doc_id"].to_numpy(), task["text"].tolist(), task["asks"].to_numpy()
+        ids, texts, asks, own = task["doc_id"].to_numpy(), task["text"].tolist(), task["asks"].to_numpy(), task["component"].to_numpy()
         cuts = np.flatnonzero((np.diff(task["group"]) != 0) | (np.diff(task["part"]) != 0)) + 1
-        links = [x for a, b in zip([0, *cuts], [*cuts, len(ids)]) for x in group_links(ids[a:b], texts[a:b], asks[a:b], words, percent)]
+        links = [x for a, b in zip([0, *cuts], [*cuts, len(ids)]) for x in group_links(ids[a:b], texts[a:b], asks[a:b], own[a:b], words, percent)]
         return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
     # most groups are small, so several share a task
@@ -194,6 +210,33 @@ def open_groups(members: DataFrame, queries: DataFrame, docs: DataFrame, words:
     return texts.groupBy(F.pmod(F.xxhash64("group", "part"), F.lit(tasks)).alias("task")).applyInPandas(compare, "a long, b long")
 
 
+def in_parts(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``group``, a number for each part of about GROUP_SIZE rows of ``key``, and ``large``.
+
+    Only keys with more rows are looked up, and each of those is spread over several tasks.
+    """
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+    large = rows.groupBy(key).agg(F.count("doc_id").alias("held")).where(F.col("held") > GROUP_SIZE)
+    large = large.select(key, F.ceil(F.col("held") / GROUP_SIZE).alias("parts"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.coalesce("parts", F.lit(1)))
+    found = rows.withColumn("salt", salt).join(large, [key, "salt"], "left")
+    return found.select(*rows.columns, F.xxhash64(key, part).alias("group"), F.col("parts").isNotNull().alias("large"))
+
+
+def similar_groups(members: DataFrame, near: DataFrame) -> DataFrame:
+    """Each document's ``group``: parts of its component if that is large, else documents near the same head.
+
+    Documents that are alike but not linked thus share a few groups instead of
+    forming one each, so what holds their common shingles stays short.  Members of
+    large components never ask smaller ones, which ask them.
+    """
+    parts = in_parts(members, "component")
+    loose = parts.where("NOT large").select("doc_id", "component").join(near.select("doc_id", "head"), "doc_id", "left")
+    loose = in_parts(loose.withColumn("head", F.coalesce("head", "doc_id")), "head").withColumn("large", F.lit(False))
+    columns = ["doc_id", "component", "group", "large"]
+    return parts.where("large").select(columns).unionByName(loose.select(columns))
+
+
 def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -211,30 +254,32 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     matrix = saved(tokens.join(shared.select("token", "first"), "token"), "shared_tokens")
 
     # first each document with the first holder of most of its shingles: this links most copies
-    near = matrix.where("doc_id <> first.doc_id").groupBy(F.col("first.doc_id").alias("group"), "doc_id").agg(
+    near = matrix.where("doc_id <> first.doc_id").groupBy(F.col("first.doc_id").alias("head"), "doc_id").agg(
         F.count("n").alias("shared"), F.first("n").alias("n"), F.first("first.n").alias("other"))
-    near = near.where(f"shared >= {least_shared('n', 'other', percent)}").groupBy("doc_id").agg(F.max_by("group", F.struct("shared", "group")).alias("group"))
-    near = saved(near.select("group", "doc_id"), "near_first")
-    heads = near.select("group", F.col("group").alias("doc_id")).distinct()
-    links = saved(open_groups(heads, near, docs, words, percent), "links")
+    near = near.groupBy("doc_id").agg(F.max_by(F.struct("head", "n", "other", "shared"), F.struct("shared", "head")).alias("best"))
+    near = saved(near.select("doc_id", "best.*"), "near_first")
+    asking = near.where(f"shared >= {least_shared('n', 'other', percent)}").select(F.col("head").alias("group"), "doc_id", F.col("doc_id").alias("component"))
+    heads = asking.select("group", F.col("group").alias("doc_id"), F.col("group").alias("component")).distinct()
+    links = saved(open_groups(heads, asking, docs, words, percent), "links")
 
-    # then each document with the groups of linked ones that it may still belong to
+    # then each document with the groups that it may still be linked with
     found = connected(links).withColumnRenamed("node", "doc_id")
     grouped = matrix.select("token", "doc_id", "n").join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    rest = grouped.join(apart, "token")
-    sizes = rest.groupBy("component").agg(F.ceil(F.approx_count_distinct("doc_id") / GROUP_SIZE).alias("parts"))
-    rest = saved(rest.join(sizes, "component").withColumn("group", F.xxhash64("component", F.pmod(F.xxhash64("doc_id"), "parts"))), "apart")
-    members = saved(rest.select("group", "component", "doc_id", "n").distinct(), "groups")
-    range_ = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    held = rest.select("token", "group", F.col("component").alias("of")).distinct().join(range_, "group")
-    fits = f"component > of AND 100 * most >= {percent} * n AND 100 * n >= {percent} * least"
-    asked = rest.select("token", "doc_id", "component", "n").join(held, "token").where(fits)
-    asked = asked.groupBy("doc_id", "n", "group").agg(F.count("token").alias("shared"), F.first("least").alias("least"), F.first("most").alias("most"))
+    rest = saved(grouped.join(apart, "token"), "apart")
+    members = saved(similar_groups(rest.select("doc_id", "component").distinct(), near), "groups")
+    rest = rest.select("token", "doc_id", "n").join(members, "doc_id")
+    held = rest.groupBy("token", F.col("group").alias("of")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("component").alias("low"), F.max("component").alias("high"), F.first("large").alias("of_large"))
+    turn = "CASE WHEN large AND of_large THEN component > low WHEN large OR of_large THEN of_large ELSE group >= of END"
+    fits = f"{turn} AND (component <> low OR component <> high) AND 100 * most >= {percent} * n AND 100 * n >= {percent} * least"
+    asked = rest.join(held, "token").where(fits).groupBy("doc_id", "component", "n", "of").agg(
+        F.count("token").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
     within = asked.withColumns({
         "least": F.expr(f"greatest(least, ceil({percent} * n / 100))"), "most": F.expr(f"least(most, floor(100 * n / {percent}))")}).where("least <= most")
-    asked = saved(within.where(f"shared >= {least_shared_between('n', 'least', 'most', percent)}").select("group", "doc_id"), "asked_groups")
-    opened = members.select("group", "doc_id").join(asked.select("group").distinct(), "group")
+    within = within.where(f"shared >= {least_shared_between('n', 'least', 'most', percent)}")
+    asked = saved(within.select(F.col("of").alias("group"), "doc_id", "component"), "asked_groups")
+    opened = members.select("group", "doc_id", "component").join(asked.select("group").distinct(), "group")
     more = open_groups(opened, asked, docs, words, percent)
     found = connected(links.unionByName(more)).select(F.col("node").alias("first_id"), "component")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import id_and_text, saved, table, tokenizer_file
-from marketbars.llm.tokens import encoder
+from marketbars.llm.tokens import encode_all
 
 PIECE = "row_id long, start long, length long, sequence_id long, offset long, source string, share double, deficit double"
 
@@ -22,11 +22,8 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1) ->
     schema = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches):
-        end, one = np.uint16(end_id).tobytes(), encoder(model).encode
-        for batch in batches:
-            ids = [one(t) + end for t in batch.column(1).to_pylist()]
-            sizes = [len(x) // 2 for x in ids]
-            yield table({"doc_id": batch.column(0), "source": batch.column(2), "doc_tokens": sizes, "ids": ids}, schema)
+        for batch, ids in encode_all(model, batches, end_id):
+            yield table({"doc_id": batch.column(0), "source": batch.column(2), "doc_tokens": [len(x) // 2 for x in ids], "ids": ids}, schema)
 
     return id_and_text(docs, "source").mapInArrow(encode, "doc_id long, source string, doc_tokens long, ids binary")
 

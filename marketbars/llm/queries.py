@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import group_join, packing, pii, pivots, records, suffixes, tiling, toxicity, url_filter, wrappers
+from marketbars.llm import (centroids, credentials, group_join, infill, packing, pii, pivots, records, suffixes, tiling, toxicity,
+                            url_filter, wrappers)
 from marketbars.llm.common import work_path
 from marketbars.sources.tables import read_table
 
@@ -87,3 +88,24 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that stand earlier in the corpus."""
     left = suffixes.remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 64-component vector's cluster after five rounds with 40 centroids."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def infill_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample: its form, cuts and digests of the sample and of the text rebuilt from it."""
+    samples = infill.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                          F.sha2(infill.original_text(), 256).alias("restored_sha256"))
+
+
+def credentials_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each sure kind, and all spans."""
+    found = credentials.find_credentials(read_table(spark, tables_dir, "documents"))
+    sure = [kind for kind, _, is_sure, *_ in credentials.PARTS if is_sure]
+    text = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, sure), F.sha2(text(F.filter("spans", lambda s: s["kind"].isin(sure))), 256).alias("base_sha256"), text("spans").alias("spans"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.common import id_and_text, table, tokenizer_file
-from marketbars.llm.tokens import encoder
+from marketbars.llm.tokens import encode_all
 
 NO_ID = -(1 << 63)
 HEAD = struct.Struct("<QI")
@@ -70,11 +70,8 @@ def write_records(docs: DataFrame, path: str, tokenizer: str | None = None, end_
     model = tokenizer_file(tokenizer)
 
     def frames(batches):
-        end = struct.pack("<H", end_id)
-        encode = encoder(model).encode
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            out = [frame(struct.pack("<q", NO_ID if i is None else i) + encode(t) + end) for i, t in zip(ids, texts)]
+        for batch, tokens in encode_all(model, batches, end_id):
+            out = [frame(struct.pack("<q", NO_ID if i is None else i) + t) for i, t in zip(batch.column(0).to_pylist(), tokens)]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker."""
+"""Token ids of whole texts, with repeated words encoded once per task."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Words remembered per worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
-
+#: Words that a task remembers, some 200 bytes each; beyond it the memory starts anew.
+REMEMBERED_WORDS = 250_000
 
 #: Byte-level BPE writes each byte as a visible character: itself, or the next free one from U+0100 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SYMBOLS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+SPACE = chr(BYTE_SYMBOLS[ord(" ")])
 
 
 class _Words(dict):
@@ -51,27 +51,34 @@ class TokenEncoder:
 
     Such a tokenizer always starts a new piece at a single space between two
     visible characters, so the ids of a text are those of its words in turn.
-    Texts with other white space beside a space are encoded in one go.
+    Texts with other white space beside a space, or with a special token, are
+    encoded in one go.
     Ids are returned as little-endian unsigned 16-bit integers.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary doesn't fit 16-bit ids")
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with an empty memory, so that idle workers hold none."""
         self.bare = _Words(self._whole, "")
         self.words = _Words(self._whole, " ", self.bare)
 
     def _whole(self, text: str) -> bytes:
-        if text.removeprefix(" ").isalpha():  # one piece, so the model alone will do
-            return array("H", [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(BYTE_SYMBOLS))]).tobytes()
+        word = text.removeprefix(" ")
+        if word.isalpha():  # one piece, so the model alone will do
+            symbols = f"{SPACE}{word}"[len(word) == len(text):] if word.isascii() else text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            return array("H", [t.id for t in self.model.tokenize(symbols)]).tobytes()
         return array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        if not rest or not first or not first[-1].isprintable():
+        if not rest or not first or not first[-1].isprintable() or any(s in text for s in self.special):
             return self._whole(text)
         try:
             return self.bare[first] + b"".join(map(self.words.__getitem__, rest))
@@ -82,3 +89,13 @@ class TokenEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TokenEncoder:
     return TokenEncoder(path)
+
+
+def encode_all(path: str, batches, end_id: int):
+    """Each Arrow batch with the 16-bit ids of its second column's texts, ``end_id`` after each."""
+    model, end = encoder(path), array("H", [end_id]).tobytes()
+    try:
+        for batch in batches:
+            yield batch, [model.encode(t) + end for t in batch.column(1).to_pylist()]
+    finally:
+        model.forget()

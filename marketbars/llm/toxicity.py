@@ -16,8 +16,8 @@ from marketbars.llm.common import id_and_text, keep_texts, table
 BITS = 18
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"\w+")
-#: Words whose weight a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words whose weight a worker remembers, some 150 bytes each; beyond it the memory starts anew.
+REMEMBERED_WORDS = 100_000
 
 
 def word_features(word: str) -> list[int]:

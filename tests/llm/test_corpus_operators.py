@@ -122,6 +122,25 @@ def test_links_at_the_threshold_in_groups_of_mixed_sizes(spark):
     assert {r.component_id for r in group_join.overlap_components(docs, words=1, percent=85).collect()} == {0}
 
 
+def test_a_large_group_of_near_copies_with_stragglers_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(group_join, "GROUP_SIZE", 8)
+    base, rng = [f"w{k}" for k in range(60)], np.random.default_rng(1)
+    texts = {}
+    for k in range(70):  # up to 12 changed words, so that many copies lie just beyond a link with most others
+        text = list(base)
+        for at in rng.choice(60, k % 13, replace=False):
+            text[at] = f"new{rng.integers(4)}"
+        texts[k] = set(text)
+    component = {k: k for k in texts}
+    for _ in texts:
+        for a in texts:
+            near = [component[b] for b in texts if 100 * len(texts[a] & texts[b]) >= 85 * len(texts[a] | texts[b])]
+            component[a] = min(near)
+    docs = spark.createDataFrame([(k, " ".join(sorted(t))) for k, t in texts.items()], "doc_id long, text string")
+    assert len(set(component.values())) > 3
+    assert {r.doc_id: r.component_id for r in group_join.overlap_components(docs, words=1, percent=85).collect()} == component
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 90])
 def test_fewest_shared_shingles_for_any_size_between(spark, percent):
     sizes = spark.range(1, 61).selectExpr("id AS n", f"explode(sequence(ceil({percent} * id / 100), floor(100 * id / {percent}))) AS m")
