@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketbars.llm import centroids, credentials, infill
 
 RNG = np.random.default_rng(7)
-LONG = "".join(RNG.choice(list("abc déè😀\n"), 40_000))
+LONG = "".join(RNG.choice(list("xyz déè😀\n"), 40_000))
 #: Made up for the tests; columns have names that the operators use themselves.
 TEXTS = [(1, None), (2, ""), (3, "x"), (4, "<S>"), (5, LONG), (6, "y" + LONG), (7, LONG[:20_000] + "<M>" + LONG), (8, "é" * 700), (8, "été"), (None, "no id")]
 SCHEMA = "doc_id long, text string, n long, form string, h1 string, row_id long, kind string, spans string"
