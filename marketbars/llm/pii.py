@@ -15,8 +15,9 @@ from marketbars.llm.char_tagger import PAD, CharTagger, char_codes
 from marketbars.llm.common import id_and_text, table
 
 KINDS = ("email", "ip", "card", "phone")
+#: An email address is a local part, read backwards here, an @ and a domain.
+LOCAL, DOMAIN = re.compile(r"[A-Za-z0-9._%+-]*"), re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
@@ -43,12 +44,29 @@ def valid(kind: str, found: str) -> bool:
     return 10 <= len(digits) <= 15 if kind == "phone" else True
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """The matches of the email pattern, in time proportional to the text.
+
+    The pattern itself would read a long word again from each of its characters;
+    this starts at each @ and steps back over the characters before it.
+    """
+    free, at = 0, text.find("@")
+    while at >= 0:
+        domain = DOMAIN.match(text, at + 1)
+        start = at - len(LOCAL.match(text[free:at][::-1]).group()) if domain else at
+        free = at + 1
+        if start < at:
+            free = domain.end()
+            yield start, free
+        at = text.find("@", free)
+
+
 def pattern_spans(text: str, check=valid) -> list[Span]:
     """(kind, start, end) of every pattern match that passes its check, by start, then kind."""
     if not TRIGGER.search(text):
         return []
-    kinds = [k for k in KINDS if k != "email" or "@" in text]
-    found = [(m.start(), KINDS.index(k), k, m.end()) for k in kinds for m in PATTERNS[k].finditer(text) if check(k, m.group())]
+    found = [(a, 0, "email", b) for a, b in email_spans(text)]
+    found += [(m.start(), KINDS.index(k), k, m.end()) for k, pattern in PATTERNS.items() for m in pattern.finditer(text) if check(k, m.group())]
     return [(k, a, b) for a, _, k, b in sorted(found)]
 
 
@@ -169,9 +187,10 @@ def all_spans(texts: list[str], tagger: CharTagger) -> list[tuple[list[Span], li
 
 def train(docs: DataFrame, max_docs: int = 3_000) -> CharTagger:
     """Fit the tagger on at most ``max_docs`` texts with a digit or an @, drawn by a hash of the text."""
-    rows = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    drawn = rows.select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(max_docs)
-    return fit_tagger([r.text for r in drawn.collect()])
+    rows = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("h"))
+    drawn = [r.h for r in rows.select("h").distinct().orderBy("h").limit(max_docs).collect()]  # hashes first, so that few texts travel
+    texts = rows.where(F.col("h").between(drawn[0], drawn[-1])).dropDuplicates(["h"]).collect() if drawn else []
+    return fit_tagger([r.text for r in sorted(texts, key=lambda r: r.h)])
 
 
 def written(spans: list[Span]) -> str:

@@ -25,12 +25,14 @@ from marketbars.llm.common import table
 from marketbars.llm.url_filter import url_host
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"'/]++|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title|select|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|<[a-z!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Elements within each other that a page's tree keeps apart.
+DEEPEST = 100
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text, and words in a class, id or role of those that seldom do.
@@ -88,6 +90,8 @@ def parse(page: str, kept: frozenset = frozenset()) -> Element:
                 marks = [v for _, *vs in ATTRIBUTE.findall(m["more"]) for v in vs if v] if "=" in m["more"] else []
                 label = ".".join([name, *(re.sub("[0-9]+", "#", v) for v in marks)])
                 new = Element(name, label, name in NOT_TEXT or label not in kept and doubtful(name, marks))
+                if len(open_) > DEEPEST:  # from here on, elements stand side by side
+                    new.aside |= open_.pop().aside
                 open_[-1].parts.append(new)
                 open_.append(new)
     return root

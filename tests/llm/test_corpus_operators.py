@@ -292,6 +292,20 @@ def test_marks_do_not_empty_a_page(spark, start, end):
     assert {r.page_id: r.text for r in wrappers.extract_main_text(rows).collect()} == {k: f"Work {x}\nLong text {x} of the page itself" for k, x in enumerate("abcde")}
 
 
+def test_odd_pages_are_read_to_their_end():
+    page = "<article><p>A <svg class='a/b'/> B</p><svg><text>drawn</text></svg><p>C</p>" + "<div>" * 10_000 + "deep" + "</div>" * 10_000 + "<b>" * 5000 + "end</article>"
+    assert wrappers.main_text(page, None) == "A B\nC\ndeep\nend"
+    assert wrappers.infer([page, page.replace("deep", "other")]) is not None
+
+
+def test_emails_equal_the_plain_pattern():
+    plain, rng = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), np.random.default_rng(3)
+    for _ in range(5000):
+        text = "".join(rng.choice(list("ab.@-é @."), rng.integers(16)))
+        assert list(pii.email_spans(text)) == [m.span() for m in plain.finditer(text)]
+    assert list(pii.email_spans("a" * 3_000_000 + "é@b.c" * 100_000)) == []  # in time proportional to the text
+
+
 def test_tagger_slopes():
     model = char_tagger.CharTagger(3, 4)
     model.w = {k: v.astype(float) for k, v in model.w.items()}
