@@ -81,9 +81,14 @@ def format_two_decimals(col: Column | str) -> Column:
 
     The exact binary value is rounded half-to-even (0.125 -> 0.12,
     2.675 -> 2.67, -0.001 -> -0.00) with no thousands separator.
-    ``format_number`` rounds that way; its grouping commas are removed.
+    ``format_number`` rounds that way; its grouping commas are removed.  From
+    2**53 up doubles are whole, and ``format_number`` would fill up their shortest
+    text with zeros, so those that fit a BIGINT are written as one.
     """
-    return F.regexp_replace(F.format_number(_c(col), 2), ",", "")
+    value = _c(col)
+    whole = (F.abs(value) >= float(1 << 53)) & (F.abs(value) < float(1 << 63))
+    exact = F.concat(F.when(whole, value).cast("bigint").cast("string"), F.lit(".00"))
+    return F.coalesce(exact, F.regexp_replace(F.format_number(value, 2), ",", ""))
 
 
 def digest_line(symbol, date_from, close, variation) -> Column:

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.functions import iso_date_literal, parse_iso_date
-from marketbars.operators import digest, fetches, performance, quality, runs, series, tickers
+from marketbars.operators import digest, fetches, patterns, performance, quality, runs, series, summaries, tickers
 from marketbars.plans import daily
-from marketbars.plans.storage import SnapshotTable, save_side_output, stage, staged_nonempty, store_clustered, work_database
+from marketbars.plans.storage import (SnapshotTable, save_result, save_side_output, stage, staged_nonempty, store_bucketed, store_clustered,
+                                      work_database)
 from marketbars.session import unique_name
 from marketbars.sources import payloads as replies
 from marketbars.sources import warehouse
@@ -34,6 +35,11 @@ DEFAULT_RETENTION = 30
 DEFAULT_RETENTION_DAYS = 30
 DEFAULT_MOVERS = 10
 BACKFILL_DAYS = 7
+ROLLING_DAYS = 7
+#: What a further trend costs, in squared logarithms of price, and the fewest bars of one.
+TREND_COST, TREND_BARS = 0.1, 6
+#: Partners listed for a symbol, and months that two symbols must share.
+PARTNERS, COMMON_MONTHS = 5, 24
 
 # ----------------------------------------------------------------- inputs
 
@@ -159,6 +165,12 @@ def effective_run_per_date(spark, tables_dir) -> DataFrame:
     return runs.effective_runs(runs.resolve_process_dates(read_table(spark, tables_dir, RUN_REQUESTS)))
 
 
+def run_outcomes(spark, tables_dir) -> DataFrame:
+    """What each requested run achieved: replies, symbols loaded and failed, and a verdict."""
+    landed = _classified(spark, tables_dir).select("process_date", "symbol", "fetched_at", (F.col("status") == replies.OK).alias("ok"))
+    return runs.run_outcomes(runs.resolve_process_dates(read_table(spark, tables_dir, RUN_REQUESTS)), stage(landed))
+
+
 # --------------------------------------------------------------- replies
 
 
@@ -229,6 +241,16 @@ def watchlist_performance(spark, tables_dir, as_of=None) -> DataFrame:
     return performance.watchlist_performance(wanted, point_in_time_history(spark, tables_dir, as_of))
 
 
+def trend_breaks(spark, tables_dir, as_of=None, cost: float = TREND_COST, least_bars: int = TREND_BARS) -> DataFrame:
+    """Each symbol's trends as known on a date: where one steady rise or fall ended and the next began."""
+    return patterns.trend_breaks(point_in_time_history(spark, tables_dir, as_of), cost, least_bars)
+
+
+def comoving_symbols(spark, tables_dir, as_of=None, k: int = PARTNERS, least_months: int = COMMON_MONTHS) -> DataFrame:
+    """For each symbol, the ``k`` others whose monthly changes move most closely with its own."""
+    return patterns.comoving_symbols(point_in_time_history(spark, tables_dir, as_of), k, least_months)
+
+
 # ------------------------------------------------------------- daily load
 
 
@@ -333,18 +355,35 @@ def snapshot_rebuild_all(spark, tables_dir) -> DataFrame:
     )
 
 
-def snapshot_backfill_range(spark, tables_dir, first=None, last=None) -> DataFrame:
-    """The typed snapshot table after rebuilding the dates in [first, last]."""
+def _backfill_range(spark, tables_dir, first, last) -> tuple:
+    """The dates to backfill: by default the last days that have replies."""
     if last is None:
         last = read_table(spark, tables_dir, PAYLOADS).agg(F.max("process_date")).collect()[0][0]
-    if first is None:
-        first = last - _dt.timedelta(days=BACKFILL_DAYS - 1)
-    table = SnapshotTable.fresh(spark, "snapshots", "typed")
-    table.append(_typed(spark, tables_dir))
-    daily.backfill(table, _payloads(spark, tables_dir), first, last)
+    return first if first is not None else last - _dt.timedelta(days=BACKFILL_DAYS - 1), last
+
+
+def snapshot_backfill_range(spark, tables_dir, first=None, last=None, table: SnapshotTable | None = None) -> DataFrame:
+    """The typed snapshot table after rebuilding the dates in [first, last].
+
+    Works on ``table`` in place when given, else on a typed copy of the stored rows."""
+    if table is None:
+        table = SnapshotTable.fresh(spark, "snapshots", "typed")
+        table.append(_typed(spark, tables_dir))
+    daily.backfill(table, _payloads(spark, tables_dir), *_backfill_range(spark, tables_dir, first, last))
     return table.read()
 
 
+def snapshot_tables_diff(spark, tables_dir, first=None, last=None) -> DataFrame:
+    """What a backfill of [first, last] changed: every row whose number of copies differs before and after.
+
+    Digests kept per date and symbol tell which parts to compare."""
+    before = SnapshotTable.fresh(spark, "snapshots", "typed")
+    before.append(_typed(spark, tables_dir))
+    after = snapshot_backfill_range(spark, tables_dir, first, last)
+    digests = [save_result(summaries.symbol_digests(rows), "digests") for rows in (before.read(), after)]
+    return summaries.tables_diff(before.read(), after, *digests)
+
+
 def snapshot_fill_missing(spark, tables_dir, table: SnapshotTable | None = None) -> DataFrame:
     """Add to the stored table the symbols whose ok replies never reached it; returns the rows added.
 
@@ -385,6 +424,14 @@ def approx_symbols_per_date(spark, tables_dir) -> DataFrame:
     return quality.approx_symbols_per_date(_text_rows(spark, tables_dir))
 
 
+def rolling_snapshot_stats(spark, tables_dir, days: int = ROLLING_DAYS, name: str | None = None) -> DataFrame:
+    """Symbol counts and spread of monthly changes over the ``days`` days up to each stored date.
+
+    Daily summaries are kept in table ``name`` (by default a new one); only dates it lacks are read."""
+    kept = summaries.add_summaries(_typed(spark, tables_dir), name or f"{work_database(spark)}.{unique_name('summaries')}")
+    return summaries.rolling_stats(kept, days)
+
+
 def variation_quantiles(spark, tables_dir) -> DataFrame:
     """Approximate 1st, 50th and 99th percentiles of stored monthly change per date."""
     return quality.variation_quantiles(_typed(spark, tables_dir))
@@ -438,7 +485,14 @@ def bar_revisions(spark, tables_dir) -> DataFrame:
 def bar_version_history(spark, tables_dir) -> DataFrame:
     """Every version of a bar with the load dates that held it, kept in a table of its own
     as a compact replacement of the daily full copies."""
-    return spark.table(save_side_output(performance.bar_versions(_typed(spark, tables_dir)), "bar_versions"))
+    return save_result(performance.bar_versions(_typed(spark, tables_dir)), "bar_versions")
+
+
+def snapshots_from_versions(spark, tables_dir) -> DataFrame:
+    """The distinct bars of every stored snapshot, restored from the bar versions and each
+    symbol's load dates alone; shows that the daily full copies can be dropped."""
+    loads = save_result(performance.load_dates(_typed(spark, tables_dir)), "load_dates")
+    return performance.snapshots_from_versions(bar_version_history(spark, tables_dir), loads)
 
 
 def market_movers(spark, tables_dir, k: int = DEFAULT_MOVERS) -> DataFrame:
@@ -523,6 +577,11 @@ def snapshot_table_clustered(spark, tables_dir, name: str | None = None) -> Data
     return store_clustered(_text_rows(spark, tables_dir), name)
 
 
+def snapshot_table_bucketed(spark, tables_dir, name: str | None = None, buckets: int = 64) -> DataFrame:
+    """The typed stored rows in buckets by symbol, for joins on symbol without a shuffle."""
+    return store_bucketed(_typed(spark, tables_dir), name or f"{work_database(spark)}.{unique_name('bucketed')}", buckets)
+
+
 def snapshot_dedup(spark, tables_dir, table: SnapshotTable | None = None) -> DataFrame:
     """The stored text table after dropping exact repeated rows; in place on
     ``table`` when given, else on a working copy."""

@@ -75,3 +75,23 @@ def bar_versions(typed: DataFrame) -> DataFrame:
     return spans.agg(
         F.min("process_date").alias("first_process_date"), F.max("process_date").alias("last_process_date"),
         F.max("newest").alias("is_current")).drop("span")
+
+
+def load_dates(typed: DataFrame) -> DataFrame:
+    """The process dates on which each symbol was loaded."""
+    return typed.select("symbol", "process_date").distinct()
+
+
+def snapshots_from_versions(versions: DataFrame, loads: DataFrame, bin_days: int = 7) -> DataFrame:
+    """The distinct bars of every stored snapshot, from :func:`bar_versions` and :func:`load_dates`.
+
+    A version belongs to each of its symbol's load dates from its first to its last.
+    This interval join goes by bins of ``bin_days``: a version is put into every bin that
+    its span touches and meets only that bin's load dates, so a symbol loaded every
+    day is spread over its bins.
+    """
+    number = lambda day: F.floor(F.datediff(F.col(day), F.lit("1970-01-01").cast("date")) / bin_days)
+    spans = versions.withColumn("bin", F.explode(F.sequence(number("first_process_date"), number("last_process_date"))))
+    held = F.col("process_date").between(F.col("first_process_date"), F.col("last_process_date"))
+    met = spans.join(loads.withColumn("bin", number("process_date")), ["symbol", "bin"]).where(held)
+    return met.select("process_date", "symbol", "date_from", *VALUE_FIELDS)

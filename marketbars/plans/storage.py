@@ -207,6 +207,13 @@ class PartitionedFolder:
         return self.spark.createDataFrame([], self.schema) if rows is None else rows.select(*self.schema.fieldNames())
 
 
+def save_result(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` to a new table in the working database and read it back."""
+    name = f"{work_database(df.sparkSession)}.{unique_name(prefix)}"
+    df.write.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def save_side_output(df: DataFrame, prefix: str) -> str:
     """Write a side output (a quarantine, a list of failed symbols) to its table
     in the working database, replacing what this application wrote there before."""
@@ -228,3 +235,17 @@ def store_clustered(rows: DataFrame, name: str) -> DataFrame:
     ordered = rows.select(*TEXT_COLUMNS).repartitionByRange("symbol", "date_from").sortWithinPartitions("symbol", "date_from")
     ordered.write.insertInto(name, overwrite=True)
     return spark.table(name)
+
+
+def store_bucketed(rows: DataFrame, name: str, buckets: int = 64) -> DataFrame:
+    """Keep a typed snapshot in table ``name``, in ``buckets`` by symbol and sorted in each file.
+
+    Joins and aggregations on symbol then need no shuffle, and joins of two tables
+    with the same number of buckets none on either side.  Rows are dealt to writers
+    by symbol, so a bucket has few files; adaptive execution lets several writers
+    share a symbol with very many rows.  A reader still takes a bucket as a whole, so
+    choose ``buckets`` for the largest symbol's rows.  A rerun replaces the table.
+    """
+    dealt = rows.select(*TYPED_COLUMNS).hint("rebalance", "symbol")
+    dealt.write.bucketBy(buckets, "symbol").sortBy("symbol", "date_from").mode("overwrite").saveAsTable(name)
+    return rows.sparkSession.table(name)
