@@ -36,6 +36,7 @@ DEFAULT_RETENTION_DAYS = 30
 DEFAULT_MOVERS = 10
 BACKFILL_DAYS = 7
 ROLLING_DAYS = 7
+OVERDUE_HOURS = 12
 #: What a further trend costs, in squared logarithms of price, and the fewest bars of one.
 TREND_COST, TREND_BARS = 0.1, 6
 #: Partners listed for a symbol, and months that two symbols must share.
@@ -376,7 +377,10 @@ def snapshot_backfill_range(spark, tables_dir, first=None, last=None, table: Sna
 def snapshot_tables_diff(spark, tables_dir, first=None, last=None) -> DataFrame:
     """What a backfill of [first, last] changed: every row whose number of copies differs before and after.
 
-    Digests kept per date and symbol tell which parts to compare."""
+    By default all dates with replies are filled.  Digests kept per date and symbol tell
+    which parts to compare."""
+    if first is None:
+        first = read_table(spark, tables_dir, PAYLOADS).agg(F.min("process_date")).collect()[0][0]
     before = SnapshotTable.fresh(spark, "snapshots", "typed")
     before.append(_typed(spark, tables_dir))
     after = snapshot_backfill_range(spark, tables_dir, first, last)
@@ -642,6 +646,18 @@ def latest_close_stream(spark, tables_dir, checkpoint: str | None = None) -> Dat
     return stream.result()
 
 
+def overdue_runs_stream(spark, tables_dir, hours: float = OVERDUE_HOURS, checkpoint: str | None = None) -> DataFrame:
+    """Run the alert for overdue runs over run requests and replies until caught up."""
+    from marketbars.sources.tables import table_glob
+    from marketbars.streaming.common import checkpoint_location, run_available
+    from marketbars.streaming.overdue_runs import OverdueRuns, events
+
+    asked = spark.readStream.schema(read_table(spark, tables_dir, RUN_REQUESTS).schema).parquet(table_glob(tables_dir, RUN_REQUESTS))
+    stream = OverdueRuns(spark, checkpoint or checkpoint_location(spark), hours)
+    run_available(stream.start(events(asked, _reply_stream(spark, tables_dir))))
+    return stream.result()
+
+
 # ------------------------------------------------------ quarantines, audits
 
 
