@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,11 +74,15 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 6, batch: int = 128,
     """
     flat, of_sentence, n_sentences, seen = [], [], [], {}
     for text in texts:
-        low, sizes = text.lower(), []
+        low, sizes, own = text.lower(), [], array("i")
+        if len(seen) > REMEMBERED_WORDS // 2:
+            seen.clear()
         for a, b in sentences(low) or [(0, 0)]:
-            own = [f for w in WORD.findall(low, a, b) for f in (seen.get(w) or seen.setdefault(w, word_features(w)))]
-            flat.append(np.array(own, np.int32))
-            sizes.append(len(own))
+            before = len(own)
+            for w in WORD.findall(low, a, b):
+                own.extend(seen.get(w) or seen.setdefault(w, word_features(w)))
+            sizes.append(len(own) - before)
+        flat.append(np.frombuffer(own, np.int32))
         of_sentence.append(sizes)
         n_sentences.append(len(sizes))
     first = np.concatenate([[0], np.cumsum(n_sentences)]).astype(int)
@@ -87,7 +92,7 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 6, batch: int = 128,
     for _ in range(epochs):
         for docs in np.array_split(order.permutation(len(texts)), max(1, len(texts) // batch)):
             own = np.concatenate([np.arange(first[d], first[d + 1]) for d in docs])
-            features = np.concatenate([flat[i] for i in own]) if len(own) else np.zeros(0, int)
+            features = np.concatenate([flat[d] for d in docs])
             at = np.repeat(np.arange(len(own)), sizes[own])
             z = (np.bincount(at, w[features], len(own)) + bias).clip(-30, 30)
             p = 1 / (1 + np.exp(-z))
