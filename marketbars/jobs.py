@@ -293,7 +293,7 @@ def replace_process_date(spark, tables_dir, process_date=None, table: SnapshotTa
     load = daily.daily_load(_payloads(spark, tables_dir), p)
     rows = staged_nonempty(load.text_rows(), f"replace {p}")  # built and checked first
     table = table or _working_copy(spark, tables_dir)
-    table.replace_date(rows, p)
+    table.replace_date(rows, p, is_staged=True)
     return table.read()
 
 

@@ -76,7 +76,7 @@ def daily_load(payloads: DataFrame, process_date, staged: bool = False) -> Daily
     symbols, audit and rows all reuse one parse.
     """
     p = _date(process_date)
-    classified = classify_replies(payloads.where(F.col("process_date") == F.lit(p)))
+    classified = classify_replies(payloads.where(F.col("process_date") == F.lit(p)), as_sent=False)
     if staged:
         classified = stage(classified)
     return DailyLoad(
@@ -98,7 +98,7 @@ def rebuild_all(payloads: DataFrame, staged: bool = False) -> tuple[DataFrame, D
     """Every process date's snapshot from all landed replies, and per date
     the symbols with no ok reply.  With ``staged`` the parsed replies are
     materialised once and both results read them."""
-    classified = classify_replies(payloads)
+    classified = classify_replies(payloads, as_sent=False)
     if staged:
         classified = stage(classified.select("process_date", "symbol", "fetched_at", "fetch_id", "status", "bars"))
     return snapshots_from_replies(classified), failed_symbols(classified)
@@ -146,10 +146,10 @@ def point_in_time_history(payloads: DataFrame, as_of) -> DataFrame:
     known = payloads.where((F.col("process_date") <= F.lit(p)) & (F.col("fetched_at") < F.lit(next_day)))
     newest = known.groupBy("symbol").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
     columns = ["symbol", "fetched_at", "fetch_id", "bars"]
-    tried = stage(classify_replies(known.join(newest, ["symbol", "fetch_id"], "left_semi")).select(*columns, "status"))
+    tried = stage(classify_replies(known.join(newest, ["symbol", "fetch_id"], "left_semi"), as_sent=False).select(*columns, "status"))
     good = newest_ok_reply(tried, ["symbol"])
     older = known.join(good.select("symbol"), "symbol", "left_anti")
-    rest = newest_ok_reply(classify_replies(older).select(*columns, "status"), ["symbol"])
+    rest = newest_ok_reply(classify_replies(older, as_sent=False).select(*columns, "status"), ["symbol"])
     return good.select(columns).unionByName(rest.select(columns)).select("symbol", "fetch_id", F.inline("bars")).select(
         "symbol", "fetch_id", "date_from", *BAR_FIELDS, "monthly_variation"
     )

@@ -116,11 +116,12 @@ class SnapshotTable:
         self._ordered(df).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
-    def replace_date(self, df: DataFrame, process_date) -> None:
+    def replace_date(self, df: DataFrame, process_date, is_staged: bool = False) -> None:
         """Replace one date's partition with ``df`` (every row stamped with
-        that date), refusing an empty load.  A rerun replaces, never adds."""
+        that date), refusing an empty load.  A rerun replaces, never adds.
+        Rows from :func:`staged_nonempty` needn't be staged again."""
         value = iso_date_literal(process_date)
-        staged = staged_nonempty(df, f"{self.name} {value}")
+        staged = df if is_staged else staged_nonempty(df, f"{self.name} {value}")
         bad = staged.where(F.col("process_date").cast("string") != F.lit(value)).limit(1)
         if not bad.isEmpty():
             raise ValueError(f"rows for another process date in the load of {value}")

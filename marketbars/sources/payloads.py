@@ -115,12 +115,14 @@ def _parse(payload: Column) -> Column:
     return _let(_let(_let(parsed, sorted_keys), latest_keys), validate)
 
 
-def classify_replies(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+def classify_replies(payloads: DataFrame, payload_col: str = "payload", as_sent: bool = True) -> DataFrame:
     """Add ``status``, ``n_bars`` and ``bars`` to every landed reply.
 
     ``bars`` (ok replies only) is an array sorted by date of
     ``struct<date_from, open, high, low, close, volume, raw, previous_close,
-    monthly_variation>``, where ``raw`` holds the five values as sent.
+    monthly_variation>``, where ``raw`` holds the five values as sent.  Without
+    ``as_sent``, ``raw`` and ``previous_close`` are left out, which halves what a load
+    shuffles and stages.
     The reply text itself is dropped.
     """
     payload = F.col(payload_col)
@@ -138,7 +140,7 @@ def classify_replies(payloads: DataFrame, payload_col: str = "payload") -> DataF
     ok = status == OK
     bars = _let(
         p["typed"],
-        lambda t: F.transform(t, lambda b, j: _with_variation(b, F.when(j > 0, t[j - 1]["close"]))),
+        lambda t: F.transform(t, lambda b, j: _with_variation(b, F.when(j > 0, t[j - 1]["close"]), as_sent)),
     )
     facts = F.struct(
         status.alias("status"),
@@ -163,10 +165,11 @@ def _typed_bar(key: Column, raw: Column) -> Column:
     )
 
 
-def _with_variation(b: Column, prev: Column) -> Column:
+def _with_variation(b: Column, prev: Column, as_sent: bool) -> Column:
+    more = (b["raw"].alias("raw"), prev.alias("previous_close")) if as_sent else ()
     return F.struct(
-        *(b[f].alias(f) for f in ("date_from",) + BAR_FIELDS + ("raw",)),
-        prev.alias("previous_close"),
+        *(b[f].alias(f) for f in ("date_from",) + BAR_FIELDS),
+        *more,
         variation(b["close"], prev).alias("monthly_variation"),
     )
 

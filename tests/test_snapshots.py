@@ -182,3 +182,25 @@ def test_typed_copy_converts_only_missing_dates(spark, data_dir):
     assert second == dates[3:]
     assert daily.sync_typed_copy(rows, copy) == []
     assert same_rows(copy.read().collect(), typed_scan(rows).collect())
+
+
+def test_two_loads_of_a_date_leave_no_staged_files(spark, data_dir):
+    """Spark removes staged rows once the data frames that use them are gone."""
+    import gc
+    import glob
+    import time
+
+    from marketbars.session import ensure_checkpoint_dir
+
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    staged = lambda: set(glob.glob(f"{folder}/*/rdd-*"))
+    before = staged()
+    for _ in range(2):
+        jobs.daily_snapshot_load(spark, f"{data_dir}/odd").count()
+    for _ in range(40):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        if not staged() - before:
+            break
+        time.sleep(0.5)
+    assert not staged() - before
