@@ -121,8 +121,8 @@ def classify_replies(payloads: DataFrame, payload_col: str = "payload", as_sent:
     ``bars`` (ok replies only) is an array sorted by date of
     ``struct<date_from, open, high, low, close, volume, raw, previous_close,
     monthly_variation>``, where ``raw`` holds the five values as sent.  Without
-    ``as_sent``, ``raw`` and ``previous_close`` are left out, which halves what a load
-    shuffles and stages.
+    ``as_sent``, ``raw`` and ``previous_close`` are left out, so that a load neither
+    shuffles nor stages them.
     The reply text itself is dropped.
     """
     payload = F.col(payload_col)
