@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,43 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{unique_name(name)}"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark removes a query's shuffle files when it ends, not when the driver next collects its garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
-    Later steps start from the files, so a lost executor costs no earlier work
-    and nothing is computed twice.
+    Later steps start from the files, so a lost executor costs no earlier work,
+    nothing is computed twice and the shuffles behind ``df`` take no more disk.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame, classes: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``doc_id`` may be in ``ids``, and those whose ``doc_id`` surely isn't; null ids are in neither.
+
+    Only the first kind needs a join with ``ids``, so the texts of the others are not
+    shuffled.  Ids are told apart by hash class, of which there are ``classes`` at
+    most, however many ids there are.
+    """
+    of_id = F.pmod(F.xxhash64("doc_id"), F.lit(classes)).alias("id_class")
+    held = F.broadcast(ids.select(of_id).distinct())
+    known = rows.where("doc_id IS NOT NULL").select("*", of_id)
+    return tuple(known.join(held, "id_class", how).select(rows.columns) for how in ("left_semi", "left_anti"))
+
+
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``text`` (null becomes empty) and the columns in ``more``."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)

@@ -3,7 +3,8 @@
 Similar documents are put into groups.  A matrix lists which groups hold a
 shingle; a document is compared only with groups that share one of its rarest
 shingles, and a group is opened only if the union of its shingles covers enough
-of the document's.  Links found are exact.
+of the document's.  Short sketches of the sets first rule out most documents of a
+group, so that only texts which may be linked are fetched.  Links found are exact.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import id_and_text, saved, table
+from marketbars.llm.common import id_and_text, saved, split_by_ids, table
 from marketbars.llm.components import connected
 
 #: Members of a group, and documents compared with it, that one task holds.
@@ -81,6 +82,18 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return distinct(out)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each hash class that holds a shingle; there are 2 to 4 times as many classes as shingles, but 64 at least."""
+    bits = np.zeros(max(64, 1 << (2 * len(shingles)).bit_length()), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def folded(sketches: np.ndarray, length: int) -> np.ndarray:
+    """Rows of 64-bit words as sketches of only ``length`` words."""
+    return np.bitwise_or.reduce(sketches.reshape(len(sketches), -1, length), axis=1)
+
+
 def linked(size_a, size_b, common, percent: int):
     """Whether the shared part is at least ``percent`` of the union."""
     return 100 * common >= percent * (size_a + size_b - common)
@@ -114,9 +127,9 @@ def common_shingles(docs: DataFrame, words: int, share: float = 0.0002) -> np.nd
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each row's set size, the digest of its set and its rarest shingles."""
+    """Each row's set size, the digest and the sketch of its set and its rarest shingles."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("rare", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("sketch", pa.binary()), ("rare", pa.list_(pa.int64()))])
 
     def sign(batches):
         for batch in batches:
@@ -124,9 +137,10 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield table({
                 "doc_id": batch.column(0), "n_shingles": list(map(len, sets)),
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                "sketch": list(map(sketch, sets)),
                 "rare": [rare_first(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets]}, schema)
 
-    return id_and_text(docs).mapInArrow(sign, "doc_id long, n_shingles long, digest binary, rare array<long>")
+    return id_and_text(docs).mapInArrow(sign, "doc_id long, n_shingles long, digest binary, sketch binary, rare array<long>")
 
 
 def least_shared(a: str, b: str, percent: int) -> str:
@@ -147,6 +161,29 @@ def least_shared_between(n: str, least: str, most: str, percent: int) -> str:
     return f"least({least_shared(n, least, percent)}, greatest(1, {least_shared(n, most, percent)} - 1))"
 
 
+def may_link(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], asks: np.ndarray, parts: np.ndarray, percent: int) -> np.ndarray:
+    """Which documents of a group may be at either end of a link between an asking one and a member of another component.
+
+    A class that only one of two sketches has stands for at least one shingle that
+    the other set lacks, which bounds the shingles in common.
+    """
+    words, stay = [np.frombuffer(s, np.uint64) for s in sketches], np.zeros(len(ids), bool)
+    lengths = np.array([len(w) for w in words])
+    for n in np.unique(lengths[~asks]):
+        held = np.flatnonzero(~asks & (lengths == n))
+        members = np.stack([words[k] for k in held])
+        for m in np.unique(lengths[asks]):
+            both = folded(members, min(n, m))
+            for k in np.flatnonzero(asks & (lengths == m)):
+                own = folded(words[k][None], min(n, m))
+                lacking, more = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (own & ~both, both & ~own))
+                common = np.minimum(sizes[k] - lacking, sizes[held] - more)
+                hits = held[linked(sizes[held], sizes[k], common, percent) & (ids[held] != ids[k]) & (parts[held] != parts[k])]
+                stay[hits] = True
+                stay[k] |= len(hits) > 0
+    return stay
+
+
 def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, parts: np.ndarray, words: int, percent: int) -> list[tuple[int, int]]:
     """Links of asking documents with other members of the group, as few as connect the same documents.
 
@@ -185,11 +222,19 @@ def group_links(ids: np.ndarray, texts: list[str], asks: np.ndarray, parts: np.n
     return links
 
 
-def open_groups(members: DataFrame, queries: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def cut_groups(task: pd.DataFrame) -> tuple[pd.DataFrame, list[slice]]:
+    """The rows of a task in order, and where each part of a group stands in them."""
+    task = task.sort_values(["group", "part"], kind="stable", ignore_index=True)
+    cuts = np.flatnonzero((np.diff(task["group"]) != 0) | (np.diff(task["part"]) != 0)) + 1
+    return task, [slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(task)])]
+
+
+def open_groups(members: DataFrame, queries: DataFrame, docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between ``queries`` and ``members`` of the same ``group``.
 
     Both have ``doc_id``, ``group`` and the ``component`` that a document is already
-    in.  A group with many queries is dealt to several tasks.
+    in.  A group with many queries is dealt to several tasks.  ``signed`` holds the
+    signatures of ``docs``.
     """
     parts = queries.groupBy("group").agg(F.ceil(F.count("doc_id") / GROUP_SIZE).alias("parts"))
     row = ["doc_id", "group", "component"]
@@ -197,17 +242,27 @@ def open_groups(members: DataFrame, queries: DataFrame, docs: DataFrame, words:
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     held = members.join(parts, "group").select(*row, every_part, F.lit(False).alias("asks"))
 
+    def choose(task: pd.DataFrame) -> pd.DataFrame:
+        task, groups = cut_groups(task)
+        ids, sizes, asks, own = (task[c].to_numpy() for c in ("doc_id", "n_shingles", "asks", "component"))
+        sketches = task["sketch"].tolist()
+        stay = np.concatenate([may_link(ids[g], sizes[g], sketches[g], asks[g], own[g], percent) for g in groups])
+        return task.loc[stay, [*row, "part", "asks"]].drop_duplicates()  # an id may have several texts
+
     def compare(task: pd.DataFrame) -> pd.DataFrame:
-        task = task.sort_values(["group", "part"], kind="stable")
+        task, groups = cut_groups(task)
         ids, texts, asks, own = task["doc_id"].to_numpy(), task["text"].tolist(), task["asks"].to_numpy(), task["component"].to_numpy()
-        cuts = np.flatnonzero((np.diff(task["group"]) != 0) | (np.diff(task["part"]) != 0)) + 1
-        links = [x for a, b in zip([0, *cuts], [*cuts, len(ids)]) for x in group_links(ids[a:b], texts[a:b], asks[a:b], own[a:b], words, percent)]
+        links = [x for g in groups for x in group_links(ids[g], texts[g], asks[g], own[g], words, percent)]
         return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
-    # most groups are small, so several share a task
-    tasks = max(1, 2 * queries.count() // GROUP_SIZE)
-    texts = id_and_text(docs).join(asking.unionByName(held), "doc_id")
-    return texts.groupBy(F.pmod(F.xxhash64("group", "part"), F.lit(tasks)).alias("task")).applyInPandas(compare, "a long, b long")
+    def dealt(rows: DataFrame, n_queries: int):
+        # most groups are small, so several share a task
+        return rows.groupBy(F.pmod(F.xxhash64("group", "part"), F.lit(max(1, 2 * n_queries // GROUP_SIZE))).alias("task"))
+
+    sketches = signed.select("doc_id", "n_shingles", "sketch").join(asking.unionByName(held), "doc_id")
+    alike = saved(dealt(sketches, queries.count()).applyInPandas(choose, "doc_id long, group long, component long, part long, asks boolean"), "alike")
+    texts = split_by_ids(id_and_text(docs), alike)[0].join(alike, "doc_id")
+    return dealt(texts, alike.where("asks").count()).applyInPandas(compare, "a long, b long")
 
 
 def in_parts(rows: DataFrame, key: str) -> DataFrame:
@@ -247,11 +302,15 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     like others but never name a component.
     """
     signed = saved(signatures(docs, words, percent), "signatures")
-    classes = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    firsts = signed.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+    known = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL")
+    classes = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = known.groupBy("doc_id", "digest").agg(F.count("n_shingles").alias("rows")).join(classes, "digest").where("rows > 1 OR doc_id <> first_id")
+    unsure, single = split_by_ids(known, saved(copies.select("doc_id"), "copies"))
+    firsts = unsure.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).unionByName(single)
     tokens = firsts.select("doc_id", F.col("n_shingles").alias("n"), F.explode("rare").alias("token"))
     shared = tokens.groupBy("token").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("n").alias("holders")).where("holders > 1")
-    matrix = saved(tokens.join(shared.select("token", "first"), "token"), "shared_tokens")
+    shared = saved(shared.select("token", "first"), "repeated_tokens")
+    matrix = saved(tokens.join(shared, "token"), "shared_tokens")
 
     # first each document with the first holder of most of its shingles: this links most copies
     near = matrix.where("doc_id <> first.doc_id").groupBy(F.col("first.doc_id").alias("head"), "doc_id").agg(
@@ -260,7 +319,7 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     near = saved(near.select("doc_id", "best.*"), "near_first")
     asking = near.where(f"shared >= {least_shared('n', 'other', percent)}").select(F.col("head").alias("group"), "doc_id", F.col("doc_id").alias("component"))
     heads = asking.select("group", F.col("group").alias("doc_id"), F.col("group").alias("component")).distinct()
-    links = saved(open_groups(heads, asking, docs, words, percent), "links")
+    links = saved(open_groups(heads, asking, docs, signed, words, percent), "links")
 
     # then each document with the groups that it may still be linked with
     found = connected(links).withColumnRenamed("node", "doc_id")
@@ -280,7 +339,7 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     within = within.where(f"shared >= {least_shared_between('n', 'least', 'most', percent)}")
     asked = saved(within.select(F.col("of").alias("group"), "doc_id", "component"), "asked_groups")
     opened = members.select("group", "doc_id", "component").join(asked.select("group").distinct(), "group")
-    more = open_groups(opened, asked, docs, words, percent)
+    more = open_groups(opened, asked, docs, signed, words, percent)
     found = connected(links.unionByName(more)).select(F.col("node").alias("first_id"), "component")
 
     named = classes.join(found, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketbars.llm import char_tagger, group_join, packing, pii, pivots, records, suffixes, tiling, toxicity, url_filter, wrappers
-from marketbars.llm.common import tokenizer_file, work_path
+from marketbars.llm.common import split_by_ids, tokenizer_file, work_path
 from marketbars.llm.components import connected
 from marketbars.llm.tokens import TokenEncoder
 
@@ -122,6 +122,46 @@ def test_links_at_the_threshold_in_groups_of_mixed_sizes(spark):
     assert {r.component_id for r in group_join.overlap_components(docs, words=1, percent=85).collect()} == {0}
 
 
+def test_only_texts_that_may_be_linked_are_fetched(spark, monkeypatch):
+    """Documents 0 to 29 share a third of their words, 30 and 31 nearly all; only the latter two can be linked."""
+    common = " ".join(f"c{k}" for k in range(40))
+    texts = [f"{common} " + " ".join(f"w{d}x{k}" for k in range(80)) for d in range(31)]
+    docs = spark.createDataFrame([*enumerate(texts), (31, texts[30] + " more")], "doc_id long, text string")
+    fetched = set()
+
+    def saved(df, name, save=group_join.saved):
+        out = save(df, name)
+        if name == "alike":
+            fetched.update(r.doc_id for r in out.select("doc_id").collect())
+        return out
+
+    monkeypatch.setattr(group_join, "saved", saved)
+    found = {r.doc_id: r.component_id for r in group_join.overlap_components(docs, words=1, percent=85).collect()}
+    assert found == {d: min(d, 30) for d in range(32)}
+    assert fetched == {30, 31}
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_sketches_never_rule_out_a_link(percent):
+    random = np.random.default_rng(5)
+    pool = random.integers(0, 1 << 64, 400, np.uint64)
+    sets = [np.unique(random.choice(pool[: 20 * k], 12 * k)) for k in (1, 2, 3, 5, 9, 20) for _ in range(12)]
+    sets += [s[random.random(len(s)) < 0.95] for s in sets]
+    ids, sizes = np.arange(len(sets)), np.array(list(map(len, sets)))
+    asks = ids >= len(sets) // 2
+    stay = group_join.may_link(ids, sizes, [group_join.sketch(s) for s in sets], asks, ids, percent)
+    pairs = [(a, b) for a in ids[asks] for b in ids[~asks] if group_join.linked(sizes[a], sizes[b], len(np.intersect1d(sets[a], sets[b])), percent)]
+    assert pairs and all(stay[a] and stay[b] for a, b in pairs)
+
+
+def test_ids_split_rows_without_losing_any(spark):
+    rows = spark.createDataFrame([(k if k < 50 else None, str(k)) for k in range(60)], "doc_id long, text string")
+    for classes in (1, 7, 1 << 20):
+        maybe, surely_not = (df.select("doc_id").collect() for df in split_by_ids(rows, rows.where("doc_id % 10 = 3"), classes))
+        assert sorted(r.doc_id for r in maybe + surely_not) == list(range(50))
+        assert {3, 13, 23, 33, 43} <= {r.doc_id for r in maybe}
+
+
 def test_a_large_group_of_near_copies_with_stragglers_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(group_join, "GROUP_SIZE", 8)
     base, rng = [f"w{k}" for k in range(60)], np.random.default_rng(1)
