@@ -348,5 +348,8 @@ def overlap_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the smallest id of each component; rows without an id all stay."""
-    first = overlap_components(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    found = overlap_components(docs, words, percent).groupBy("doc_id").agg(F.count("component_id").alias("rows"), F.max(F.expr("doc_id = component_id")).alias("first"))
+    special = saved(found.where("doc_id IS NOT NULL AND (rows > 1 OR NOT first)"), "copies")
+    unsure, single = split_by_ids(docs, special)
+    firsts = unsure.join(special.where("NOT first").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    return single.unionByName(firsts).unionByName(docs.where("doc_id IS NULL"))
