@@ -26,7 +26,6 @@ import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -140,13 +139,10 @@ def fetch_histories(fetch_list: DataFrame, process_date, max_concurrent: int = 8
     ``operators.tickers.fetch_list``).
     """
 
-    def fetch(batches):
-        for pdf in batches:
-            out = [requests.fetch(symbol, url) for symbol, url in zip(pdf["symbol"], pdf["request_url"])]
-            yield pd.DataFrame(out, columns=["symbol", "fetched_at", "http_status", "payload", "error"]).astype({"http_status": "Int64"})
-
+    # row by row, not in Arrow batches: those hold thousands of whole replies at a time
+    fetch = F.udf(requests.fetch, REPLY_SCHEMA, useArrow=False).asNondeterministic()
     listed = fetch_list.select("symbol", "request_url").repartition(max_concurrent, "symbol")
-    return as_landed(listed.mapInPandas(fetch, REPLY_SCHEMA), process_date)
+    return as_landed(listed.select(fetch("symbol", "request_url").alias("reply")).select("reply.*"), process_date)
 
 
 def as_landed(replies: DataFrame, process_date) -> DataFrame:

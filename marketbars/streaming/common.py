@@ -16,6 +16,11 @@ def read_replies(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch dealt evenly to all cores; a few large files would be parsed by as few tasks."""
+    return batch.hint("rebalance")
+
+
 def checkpoint_location(spark: SparkSession, name: str | None = None) -> str:
     """A stream checkpoint folder inside the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")

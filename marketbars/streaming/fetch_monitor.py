@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.plans.storage import PartitionedFolder
 from marketbars.sources.payloads import classify_replies
-from marketbars.streaming.common import kept_beside
+from marketbars.streaming.common import kept_beside, spread
 
 
 COUNTS = "status STRING, symbol STRING, replies BIGINT, process_date DATE, batch_id BIGINT"
@@ -32,7 +32,7 @@ class FetchMonitor:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         counts = (
-            classify_replies(batch)
+            classify_replies(spread(batch))
             .groupBy("process_date", "status", "symbol")
             .agg(F.count(F.lit(1)).cast("bigint").alias("replies"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -25,7 +25,7 @@ from marketbars.plans.daily import SNAPSHOT_KEY
 from marketbars.plans.storage import PartitionedFolder, SnapshotTable
 from marketbars.sources.payloads import BAR_FIELDS, OK, classify_replies, newest_ok_reply
 from marketbars.sources.warehouse import TYPED_COLUMNS
-from marketbars.streaming.common import kept_beside
+from marketbars.streaming.common import kept_beside, spread
 
 
 LANDED = (
@@ -47,7 +47,7 @@ class SnapshotStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         ok = (
-            classify_replies(batch)
+            classify_replies(spread(batch))
             .where(F.col("status") == OK)
             .select("process_date", "symbol", "fetched_at", "fetch_id", "status", F.transform("bars", lambda b: F.struct(
                 *(b[f].alias(f) for f in ("date_from", *BAR_FIELDS, "monthly_variation")))).alias("bars"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import urllib.error
+import urllib.parse
 from types import SimpleNamespace
 
 import pytest
@@ -101,3 +102,16 @@ def test_the_data_source_lands_replies(spark):
     assert {r.symbol for r in rows} == {"AB", "CD", "EF"} and len({r.fetch_id for r in rows}) == 3
     failed = source.option("symbols", '["AB"]').option("tries", 1).option("base_url", "nowhere:x").load().collect()
     assert [(r.symbol, r.payload, r.http_status) for r in failed] == [("AB", None, None)] and "unknown url type" in failed[0].error
+
+
+def test_a_fetch_list_is_requested_without_holding_thousands_of_replies(spark):
+    address = "data:application/json," + urllib.parse.quote(BODY)
+    listed = spark.createDataFrame([("AB", address), ("CD", address), ("EF", "nowhere:x")], "symbol string, request_url string")
+    landed = provider.fetch_histories(listed, "2026-02-01", max_concurrent=2, requests=provider.Requests(tries=1))
+    # Arrow batches would hold up to 10,000 replies in a worker
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan and "Pandas" not in plan
+    assert landed.rdd.getNumPartitions() == 2
+    rows = {r.symbol: r for r in landed.collect()}
+    assert {s: (r.http_status, r.payload) for s, r in rows.items()} == {"AB": (200, BODY), "CD": (200, BODY), "EF": (None, None)}
+    assert "unknown url type" in rows["EF"].error and rows["AB"].error is None and str(rows["AB"].process_date) == "2026-02-01"

@@ -13,6 +13,7 @@ from marketbars.plans import daily
 from marketbars.plans.storage import SnapshotTable
 from marketbars.operators.fetches import fetch_status_summary
 from marketbars.sources.payloads import classify_replies
+from marketbars.streaming import fetch_monitor, snapshot_stream
 from marketbars.streaming.common import read_replies, run_available
 from marketbars.streaming.fetch_monitor import FetchMonitor
 from marketbars.streaming.latest_close import LatestCloseStream
@@ -53,6 +54,29 @@ def test_stream_load_equals_rebuild_and_survives_restarts(spark, landing):
     assert same_rows(table.read().collect(), _batch_snapshots(pays).collect())
 
 
+@pytest.mark.parametrize("module, stream", [
+    (snapshot_stream, lambda spark, ckpt: SnapshotStream(spark, SnapshotTable.fresh(spark, "s", "typed"), ckpt)),
+    (fetch_monitor, FetchMonitor),
+])
+def test_one_large_file_is_parsed_by_several_tasks(spark, landing, monkeypatch, module, stream):
+    pays, _ = landing
+    root, tasks = tempfile.mkdtemp(prefix="landing-"), []
+    pays.coalesce(1).write.parquet(f"{root}/all")
+
+    def classify(batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        return classify_replies(batch)
+
+    monkeypatch.setattr(module, "classify_replies", classify)
+    small = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(small, "1k")
+    try:
+        run_available(stream(spark, tempfile.mkdtemp(prefix="ckpt-")).start(read_replies(spark, f"{root}/all/*.parquet", pays.schema)))
+    finally:
+        spark.conf.unset(small)
+    assert len(tasks) == 1 and tasks[0] > 1
+
+
 def test_failed_batch_rerun_writes_its_dates_once(spark, landing):
     pays, root = landing
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
