@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -60,6 +60,17 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces of at most ``rows`` rows.
+
+    Spark sends up to 10,000 rows at once; what a task makes of whole texts then
+    takes the memory of one piece.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def table(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     """An Arrow batch of ``columns`` in the order and types of ``schema``."""
     return pa.RecordBatch.from_arrays([pa.array(columns[f.name], type=f.type) for f in schema], schema=schema)
@@ -75,7 +86,7 @@ def keep_texts(docs: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
     column = docs.columns.index("text")
 
     def choose(batches):
-        for batch in batches:
+        for batch in in_pieces(batches):
             yield batch.filter(pa.array([keep(t or "") for t in batch.column(column).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(choose, docs.schema)

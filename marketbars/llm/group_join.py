@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.common import id_and_text, saved, split_by_ids, table
+from marketbars.llm.common import id_and_text, in_pieces, saved, split_by_ids, table
 from marketbars.llm.components import connected
 
 #: Members of a group, and documents compared with it, that one task holds.
@@ -106,6 +106,15 @@ def rare_first(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     return ordered[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
 
 
+def repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of the sets hold, sorted, and how many do."""
+    every = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    sets.clear()
+    every.sort()
+    seen, more = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+    return seen, more + 1
+
+
 def common_shingles(docs: DataFrame, words: int, share: float = 0.0002) -> np.ndarray:
     """Shingles seen in at least ``share`` of all documents, sorted.
 
@@ -116,10 +125,8 @@ def common_shingles(docs: DataFrame, words: int, share: float = 0.0002) -> np.nd
 
     def count(batches):
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
-            seen, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-            keep = times > 1
-            yield pa.RecordBatch.from_arrays([pa.array(seen[keep].view(np.int64)), pa.array(times[keep])], ["shingle", "times"])
+            seen, times = repeated([shingle_set(t, words) for piece in in_pieces([batch]) for t in piece.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(times)], ["shingle", "times"])
 
     least = max(50, share * docs.count())
     rows = id_and_text(docs).mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("n")).where(F.col("n") >= least)
@@ -132,7 +139,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("sketch", pa.binary()), ("rare", pa.list_(pa.int64()))])
 
     def sign(batches):
-        for batch in batches:
+        for batch in in_pieces(batches):
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
             yield table({
                 "doc_id": batch.column(0), "n_shingles": list(map(len, sets)),

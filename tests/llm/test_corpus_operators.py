@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketbars.llm import char_tagger, group_join, packing, pii, pivots, records, suffixes, tiling, toxicity, url_filter, wrappers
-from marketbars.llm.common import split_by_ids, tokenizer_file, work_path
+from marketbars.llm.common import keep_texts, split_by_ids, tokenizer_file, work_path
 from marketbars.llm.components import connected
 from marketbars.llm.tokens import TokenEncoder
 
@@ -154,6 +157,21 @@ def test_sketches_never_rule_out_a_link(percent):
     assert pairs and all(stay[a] and stay[b] for a, b in pairs)
 
 
+def test_a_large_batch_is_filtered_in_pieces():
+    docs = SimpleNamespace(columns=["doc_id", "text"], schema=None, mapInArrow=lambda choose, schema: choose)
+    batch = pa.record_batch({"doc_id": range(1201), "text": [None, "keep", "drop"] * 400 + ["keep"]})
+    pieces = list(keep_texts(docs, lambda text: text != "drop")([batch]))
+    assert len(pieces) > 1 and max(p.num_rows for p in pieces) <= 500
+    assert [i for p in pieces for i in p.column(0).to_pylist()] == [i for i in range(1201) if i % 3 != 2]
+
+
+def test_repeated_shingles_are_counted():
+    sets = [np.unique(RNG.integers(0, 60, 20).astype(np.uint64)) for _ in range(5)]
+    want = sorted((int(s), n) for s, n in Counter(np.concatenate(sets).tolist()).items() if n > 1)
+    assert list(zip(*(x.tolist() for x in group_join.repeated(sets)))) == want
+    assert [len(x) for x in group_join.repeated([])] == [0, 0]
+
+
 def test_ids_split_rows_without_losing_any(spark):
     rows = spark.createDataFrame([(k if k < 50 else None, str(k)) for k in range(60)], "doc_id long, text string")
     for classes in (1, 7, 1 << 20):
