@@ -7,8 +7,10 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from marketbars.llm.common import in_pieces
+
 #: Words that a task remembers, some 200 bytes each; beyond it the memory starts anew.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
 
 #: Byte-level BPE writes each byte as a visible character: itself, or the next free one from U+0100 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -32,7 +34,9 @@ class _Words(dict):
     def __missing__(self, word: str):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if not word or not (word[0].isprintable() and word[-1].isprintable()):
+        if word.isalpha():
+            ids = self.encode(self.lead + word)
+        elif not word or not (word[0].isprintable() and word[-1].isprintable()):
             ids = None
         elif "\n" in word:
             first, rest = word.split("\n", 1)
@@ -95,7 +99,7 @@ def encode_all(path: str, batches, end_id: int):
     """Each Arrow batch with the 16-bit ids of its second column's texts, ``end_id`` after each."""
     model, end = encoder(path), array("H", [end_id]).tobytes()
     try:
-        for batch in batches:
+        for batch in in_pieces(batches):
             yield batch, [model.encode(t) + end for t in batch.column(1).to_pylist()]
     finally:
         model.forget()

@@ -241,6 +241,16 @@ def _ids(text):
     return Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids
 
 
+def test_each_word_of_a_task_is_encoded_once():
+    model = TokenEncoder(tokenizer_file())
+    asked = []
+    model.words.encode = lambda text: asked.append(text) or b""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = " ".join(a + b + c + d for a in letters[:16] for b in letters for c in letters for d in letters)
+    assert model.encode(text) == model.encode(text)
+    assert len(asked) == 16 * 26**3 - 1
+
+
 def test_records_round_trip(spark, docs, nothing):
     path = work_path(spark, "records")
     records.write_records(docs, path, per_file=4)
