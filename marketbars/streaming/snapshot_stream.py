@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.plans.daily import SNAPSHOT_KEY
 from marketbars.plans.storage import PartitionedFolder, SnapshotTable
-from marketbars.sources.payloads import BAR_FIELDS, OK, classify_replies, newest_ok_reply
+from marketbars.sources.payloads import OK, newest_ok_reply
+from marketbars.sources.payloads import typed_replies as classify_replies
 from marketbars.sources.warehouse import TYPED_COLUMNS
 from marketbars.streaming.common import kept_beside, spread
 
@@ -49,8 +50,7 @@ class SnapshotStream:
         ok = (
             classify_replies(spread(batch))
             .where(F.col("status") == OK)
-            .select("process_date", "symbol", "fetched_at", "fetch_id", "status", F.transform("bars", lambda b: F.struct(
-                *(b[f].alias(f) for f in ("date_from", *BAR_FIELDS, "monthly_variation")))).alias("bars"))
+            .select("process_date", "symbol", "fetched_at", "fetch_id", "status", "bars")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         # The landed table is this batch's materialisation: later steps read

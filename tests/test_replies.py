@@ -140,3 +140,20 @@ def test_parse_runs_once_per_reply(spark, data_dir):
     assert len(parses) == 2
     assert sum("VariantType" in p.split("#")[0] for p in parses) == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_bars_are_dated_and_sorted_without_formatter_or_comparator(spark):
+    """Both would run for every bar of every reply."""
+    df = spark.range(1).select("id", F.col("id").cast("string").alias("payload"))
+    plan = P.classify_replies(df)._jdf.queryExecution().executedPlan().toString()
+    assert "gettimestamp" not in plan and "array_sort(" not in plan
+
+
+def test_later_bar_of_a_date_decides(spark):
+    """Replies made up for the test: one date sent twice, once with values that don't do."""
+    good, short = '{"1": "1", "2": "2", "3": "3", "4": "4", "5": "5"}', '{"1": "1"}'
+    text = '{"Monthly Time Series": {"2020-02-29": %s, "2020-01-31": %s, "2020-02-29": %s}}'
+    made = [(1, text % (short, good, good)), (2, text % (good, good, short)), (3, text.replace("2020-01-31", "2020-01-31\\n") % (good, good, good))]
+    df = spark.createDataFrame(made, "fetch_id INT, payload STRING")
+    got = {r.fetch_id: (r.status, r.n_bars) for r in P.classify_replies(df).collect()}
+    assert got == {1: ("ok", 2), 2: ("malformed", 0), 3: ("malformed", 0)}
